@@ -1,0 +1,19 @@
+"""Broadcasting behind a size check.
+
+A side is broadcast only when a bounded probe proves it has at most
+``max_rows`` rows; otherwise the join is left to the planner (sort-merge with
+adaptive skew handling).  The probe reads at most ``max_rows + 1`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

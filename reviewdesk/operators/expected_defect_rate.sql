@@ -1,0 +1,12 @@
+-- uses: trailing_error_rate_exact
+SELECT day, assignee, assignee_role, qty_solved, mistake,
+  CASE
+    WHEN nc = 0 OR nd = 0 THEN NULL
+    WHEN assignee_role = 'methodist' AND 1000*nc*nd - 7*sc*nd - 3*sd*nc <= 6 * 10*nc*nd THEN 0.06
+    WHEN assignee_role = 'methodist' AND 1000*nc*nd - 7*sc*nd - 3*sd*nc <= 11 * 10*nc*nd THEN 0.11
+    WHEN assignee_role = 'methodist' AND 1000*nc*nd - 7*sc*nd - 3*sd*nc <= 16 * 10*nc*nd THEN 0.16
+    WHEN assignee_role = 'methodist' THEN 0.20
+    WHEN assignee_role = 'operator' AND 1000*nc*nd - 7*sc*nd - 3*sd*nc < 10 * 10*nc*nd THEN 0.10
+    WHEN assignee_role = 'operator' THEN mistake / 100.0
+  END::DOUBLE AS future_percent
+FROM trailing_error_rate_exact

@@ -1,0 +1,5 @@
+-- uses: sample_fraction, regular_review_coverage
+SELECT c.assignee, c.day, f.assignee_role, c.total_solved, c.assessed, c.percent_assessed, f.percent,
+       CAST(ceil(round(c.total_solved * greatest(0.1, coalesce(f.percent, 0.1)), 9)) AS BIGINT) AS need_check
+FROM sample_fraction AS f
+JOIN regular_review_coverage AS c ON c.assignee = f.assignee AND c.day = f.day

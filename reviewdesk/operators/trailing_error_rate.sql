@@ -1,0 +1,2 @@
+-- uses: trailing_error_rate_exact
+SELECT day, assignee, assignee_role, qty_solved, mistake FROM trailing_error_rate_exact

@@ -1,0 +1,10 @@
+-- uses: newcomer_lane, negative_feedback_lane, regular_lane, failed_lane, canceled_lane, popular_lane
+SELECT * FROM (
+  SELECT * FROM newcomer_lane
+  UNION ALL SELECT * FROM negative_feedback_lane
+  UNION ALL SELECT * FROM regular_lane
+  UNION ALL SELECT * FROM failed_lane
+  UNION ALL SELECT * FROM canceled_lane
+  UNION ALL SELECT * FROM popular_lane
+) AS q
+ORDER BY priority, percent_assessed, num, assignee, uuid
