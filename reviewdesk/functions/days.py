@@ -41,8 +41,8 @@ def day_on_or_after(ts: str, day: dt.date | None, hours: int = DAY_OFFSET_HOURS)
 def day_between(
     ts: str, start: dt.date | None, end: dt.date | None, hours: int = DAY_OFFSET_HOURS
 ) -> Column:
-    """Inclusive work-day range; ``None`` leaves that side open."""
-    cond = F.lit(True)
+    """Inclusive work-day range; ``None`` leaves that side open.  NULL times never match."""
+    cond = F.col(ts).isNotNull()
     if start is not None:
         cond = cond & day_on_or_after(ts, start, hours)
     if end is not None:

@@ -3,7 +3,7 @@
 Each query that can be stated in plain SQL has a ``<name>.sql`` file next to
 the module that implements it.  A file holds one SELECT over the base tables
 and over other named queries, listed on a ``-- uses:`` line; ``reference_sql``
-inlines those as CTEs in dependency order.  ``${param}`` placeholders take the
+inlines those as CTEs in dependency order.  ``${param}`` placeholders (``$$`` for a literal dollar) take the
 same defaults as the Python functions.
 """
 
