@@ -79,6 +79,100 @@ def _answered_rows(
     ).withColumn("day", work_day("created_at", policy.day_offset_hours))
 
 
+ANSWERED, FAILED, CANCELED = "answered", "failed", "canceled"
+
+
+def work_rows(
+    statuses: DataFrame,
+    questions: DataFrame,
+    tenure: DataFrame,
+    policy: QueuePolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Every status row any review lane can use, reduced to task keys and joined once.
+
+    Columns: kind (answered, failed, canceled), question_uuid, assignee,
+    assignee_role, day, attempt_uuid, popularity, correctness_score,
+    design_score and newcomer (the worker-day is a newcomer day).  Rows are
+    distinct per (kind, question, worker, role, day).  Answered rows are the
+    non-identical answers of methodists and operators since
+    ``answered_since``; failed and canceled rows are methodists' since their
+    own start dates.  The task sets below are filters of this one table, so
+    the status log and ``cms_question`` are scanned and joined once.
+    """
+    hours = policy.day_offset_hours
+    status, role = F.col("status"), F.col("assignee_role")
+    kind = (
+        F.when(
+            (status == ANSWERED) & role.isin(METHODIST, OPERATOR) & not_identical_reason()
+            & day_on_or_after("created_at", policy.answered_since, hours),
+            F.lit(ANSWERED),
+        )
+        .when(
+            (status == FAILED) & (role == METHODIST) & day_on_or_after("created_at", policy.failed_since, hours),
+            F.lit(FAILED),
+        )
+        .when(
+            (status == CANCELED) & (role == METHODIST) & day_on_or_after("created_at", policy.canceled_since, hours),
+            F.lit(CANCELED),
+        )
+    )
+    earliest = min(policy.answered_since, policy.failed_since, policy.canceled_since)
+    keys = (
+        statuses.filter(
+            status.isin(ANSWERED, FAILED, CANCELED)
+            & role.isin(METHODIST, OPERATOR)
+            & day_on_or_after("created_at", earliest, hours)
+        )
+        .select(
+            kind.alias("kind"),
+            "question_uuid",
+            "assignee",
+            "assignee_role",
+            work_day("created_at", hours).alias("day"),
+        )
+        .filter(F.col("kind").isNotNull())
+        .distinct()
+    )
+    q = questions.select(
+        F.col("uuid").alias("question_uuid"), "attempt_uuid", "popularity", "correctness_score", "design_score"
+    )
+    marks = newcomer_days(tenure).withColumn("newcomer", F.lit(True))
+    return (
+        keys.join(q, "question_uuid", "inner")
+        .join(marks, ["assignee", "day"], "left")
+        .withColumn("newcomer", F.coalesce(F.col("newcomer"), F.lit(False)))
+    )
+
+
+TASK_COLUMNS = ["question_uuid", "assignee", "attempt_uuid", "popularity", "day"]
+
+
+def newcomer_tasks_from(work: DataFrame) -> DataFrame:
+    return (
+        work.filter((F.col("kind") == ANSWERED) & (F.col("assignee_role") == METHODIST) & F.col("newcomer"))
+        .select(*TASK_COLUMNS)
+        .distinct()
+    )
+
+
+def regular_tasks_from(work: DataFrame) -> DataFrame:
+    return work.filter((F.col("kind") == ANSWERED) & ~F.col("newcomer")).select(
+        "question_uuid",
+        "assignee",
+        "assignee_role",
+        "attempt_uuid",
+        "popularity",
+        "day",
+        "correctness_score",
+        "design_score",
+        F.when(F.col("correctness_score").isNotNull(), 1).otherwise(0).alias("flg_checked"),
+    )
+
+
+def status_tasks_from(work: DataFrame, kind: str) -> DataFrame:
+    return work.filter(F.col("kind") == kind).select(*TASK_COLUMNS).distinct()
+
+
 def _with_question(keys: DataFrame, questions: DataFrame, extra: list[str]) -> DataFrame:
     q = questions.select(F.col("uuid").alias("question_uuid"), "attempt_uuid", "popularity", *extra)
     return keys.join(q, "question_uuid", "inner")
@@ -98,9 +192,7 @@ def newcomer_tasks(
         .select("question_uuid", "assignee", "day")
         .distinct()
     )
-    return _with_question(keys, questions, []).select(
-        "question_uuid", "assignee", "attempt_uuid", "popularity", "day"
-    )
+    return _with_question(keys, questions, []).select(*TASK_COLUMNS)
 
 
 def regular_tasks(
@@ -151,9 +243,7 @@ def status_tasks(
         .select("question_uuid", "assignee", work_day("created_at", policy.day_offset_hours).alias("day"))
         .distinct()
     )
-    return _with_question(keys, questions, []).select(
-        "question_uuid", "assignee", "attempt_uuid", "popularity", "day"
-    )
+    return _with_question(keys, questions, []).select(*TASK_COLUMNS)
 
 
 def failed_tasks(statuses, questions, since=DEFAULT_POLICY.failed_since, policy=DEFAULT_POLICY):

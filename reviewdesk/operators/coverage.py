@@ -104,3 +104,13 @@ def duplicate_pair_summary(duplicates: DataFrame) -> DataFrame:
             F.coalesce(F.col("reverse_judged"), F.lit(False)).alias("reverse_judged"),
         )
     )
+
+
+def review_state(reviews: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Covered questions with ``reviewed`` = directly reviewed (else covered by a duplicate)."""
+    reviewed = reviewed_questions(reviews)
+    covered = review_covered_questions(reviewed, confirmed_duplicate_pairs(duplicates))
+    marks = reviewed.withColumn("reviewed", F.lit(True))
+    return covered.join(marks, "question_uuid", "left").select(
+        "question_uuid", F.coalesce(F.col("reviewed"), F.lit(False)).alias("reviewed")
+    )

@@ -111,9 +111,22 @@ def popular_lane(questions: DataFrame, covered: DataFrame, priority: dt.date) ->
     )
 
 
-def merge_lanes(*lanes: DataFrame) -> DataFrame:
-    """Concatenate lanes (no de-duplication) in queue order."""
+QUEUE_ORDER = ["priority", "percent_assessed", "num", "assignee", "uuid"]
+
+
+def union_lanes(*lanes: DataFrame) -> DataFrame:
+    """Concatenate lanes without de-duplication."""
     out = lanes[0].select(*LANE_COLUMNS)
     for lane in lanes[1:]:
         out = out.unionByName(lane.select(*LANE_COLUMNS))
-    return out.orderBy("priority", "percent_assessed", "num", "assignee", "uuid")
+    return out
+
+
+def order_queue(rows: DataFrame) -> DataFrame:
+    """Queue order: priority, percent_assessed, num, then assignee and uuid."""
+    return rows.orderBy(*QUEUE_ORDER)
+
+
+def merge_lanes(*lanes: DataFrame) -> DataFrame:
+    """Concatenate lanes (no de-duplication) in queue order."""
+    return order_queue(union_lanes(*lanes))

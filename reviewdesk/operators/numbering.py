@@ -9,8 +9,8 @@ range-partitioned sort instead:
 1. ``repartitionByRange`` on (group, order) samples the keys and cuts the data
    into balanced, ordered slices - a hot group spans many slices;
 2. inside each slice rows are sorted, and ``monotonically_increasing_id``
-   gives (slice, position) for every row; the result is checkpointed so that a
-   retried task can never renumber rows;
+   gives (slice, position) for every row; the result is written once to the
+   shared checkpoint folder, so that a retried task can never renumber rows;
 3. a small table of (slice, group) -> (first position, row count) gets, by a
    window over its few rows per group, the number of rows each group has in
    earlier slices;
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewdesk.session import ensure_checkpoint_dir
+from reviewdesk.functions.lineage import materialize
 
 _SLICE_BITS = 33
 _POS_MASK = (1 << _SLICE_BITS) - 1
@@ -40,18 +40,16 @@ def number_rows(
     name: str = "num",
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in ``order`` (NULL groups included)."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     group_cols = list(group_cols)
     sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_seq", F.monotonically_increasing_id())
         .withColumn("_slice", F.shiftright("_seq", _SLICE_BITS))
         .withColumn("_pos", F.col("_seq").bitwiseAND(F.lit(_POS_MASK)))
-        .drop("_seq")
-        .checkpoint(eager=True)
+        .drop("_seq"),
+        "numbering",
     )
     seg = tagged.groupBy("_slice", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.operators import coverage, feedback, messages
+from reviewdesk.operators import coverage, feedback, lanes, messages
 from reviewdesk.plans import history, sinks
 from reviewdesk.plans.queue import ReviewQueue
 from reviewdesk.session import work_path
@@ -131,15 +131,12 @@ def popular_lane(spark, folder):
     return _queue(spark, folder).lane("popular")
 
 
-QUEUE_ORDER = ["priority", "percent_assessed", "num", "assignee", "uuid"]
-
-
 def review_queue(spark, folder, output: str | None = None):
     """Build the queue, replace the table at ``output`` with it and return it in order."""
     queue = _queue(spark, folder).queue
     path = output or work_path(spark, "review_queue")
     sinks.write_table(queue, path)
-    return spark.read.schema(queue.schema).parquet(path).orderBy(*QUEUE_ORDER)
+    return lanes.order_queue(spark.read.schema(queue.schema).parquet(path))
 
 
 # Messages -------------------------------------------------------------------

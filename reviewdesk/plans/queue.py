@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewdesk.functions.lineage import materialize
 from reviewdesk.operators import cohorts, coverage, feedback, lanes, sampling
 from reviewdesk.operators.numbering import number_rows
 from reviewdesk.policy import DEFAULT_POLICY, QueuePolicy
@@ -33,9 +34,14 @@ class ReviewQueue:
         self.policy = policy
 
     # Review state -----------------------------------------------------------
+    @cached_property
+    def review_state(self) -> DataFrame:
+        """Covered questions with a ``reviewed`` flag, computed once."""
+        return materialize(coverage.review_state(self.t.reviews, self.t.duplicates), "review-state")
+
     @cached_property
     def reviewed(self) -> DataFrame:
-        return coverage.reviewed_questions(self.t.reviews)
+        return self.review_state.filter(F.col("reviewed")).select("question_uuid")
 
     @cached_property
     def confirmed_pairs(self) -> DataFrame:
@@ -43,7 +49,7 @@ class ReviewQueue:
 
     @cached_property
     def covered(self) -> DataFrame:
-        return coverage.review_covered_questions(self.reviewed, self.confirmed_pairs)
+        return self.review_state.select("question_uuid")
 
     # Cohorts and task sets --------------------------------------------------
     @cached_property
@@ -54,25 +60,26 @@ class ReviewQueue:
     def tenure(self) -> DataFrame:
         return cohorts.worker_tenure_days(self.activity, self.policy.newcomer_days)
 
+    @cached_property
+    def work(self) -> DataFrame:
+        """All lane-relevant status rows joined to their questions, computed once."""
+        return materialize(cohorts.work_rows(self.t.statuses, self.t.questions, self.tenure, self.policy), "work")
+
     @cached_property
     def newcomer_tasks(self) -> DataFrame:
-        p = self.policy
-        return cohorts.newcomer_tasks(self.t.statuses, self.t.questions, self.tenure, p.answered_since, p)
+        return cohorts.newcomer_tasks_from(self.work)
 
     @cached_property
     def regular_tasks(self) -> DataFrame:
-        p = self.policy
-        return cohorts.regular_tasks(self.t.statuses, self.t.questions, self.tenure, p.answered_since, p)
+        return cohorts.regular_tasks_from(self.work)
 
     @cached_property
     def failed_tasks(self) -> DataFrame:
-        p = self.policy
-        return cohorts.failed_tasks(self.t.statuses, self.t.questions, p.failed_since, p)
+        return cohorts.status_tasks_from(self.work, cohorts.FAILED)
 
     @cached_property
     def canceled_tasks(self) -> DataFrame:
-        p = self.policy
-        return cohorts.canceled_tasks(self.t.statuses, self.t.questions, p.canceled_since, p)
+        return cohorts.status_tasks_from(self.work, cohorts.CANCELED)
 
     # Quotas -----------------------------------------------------------------
     @cached_property
@@ -227,13 +234,18 @@ class ReviewQueue:
         }
 
     @cached_property
-    def queue(self) -> DataFrame:
-        """The merged queue, sorted by priority, percent_assessed, num, assignee, uuid."""
+    def queue_rows(self) -> DataFrame:
+        """The six lanes concatenated, not yet sorted."""
         ls = self.all_lanes
-        return lanes.merge_lanes(
+        return lanes.union_lanes(
             ls["newcomer"], ls["complaint"], ls["regular"], ls["failed"], ls["canceled"], ls["popular"]
         )
 
+    @cached_property
+    def queue(self) -> DataFrame:
+        """The merged queue, sorted by priority, percent_assessed, num, assignee, uuid."""
+        return lanes.order_queue(self.queue_rows)
+
 
 def review_queue(tables: Tables, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Prioritised quality-review queue over the six tables."""
