@@ -13,6 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.operators import coverage, feedback, lanes, messages
+from reviewdesk.operators import (
+    approx,
+    arrival,
+    endusers,
+    forecast,
+    graph,
+    models,
+    similarity,
+    state,
+    validation,
+    workers,
+)
+from reviewdesk.operators import feedback as feedback_ops
+from reviewdesk.session import fresh_work_path
+from reviewdesk.sources.tables import table_path
+from reviewdesk.streaming import jobs as streams
 from reviewdesk.plans import history, sinks
 from reviewdesk.plans.queue import ReviewQueue
 from reviewdesk.session import work_path
@@ -202,3 +218,271 @@ def user_history_export(spark, folder, output: str | None = None):
     path = output or work_path(spark, "user_history_export")
     history.write_user_history_export(history.all_user_histories(t.questions, t.feedback), path)
     return history.read_user_history_export(spark, path)
+
+
+# Worker monitoring ----------------------------------------------------------
+def worker_daily_scorecard(spark, folder):
+    t = load_tables(spark, folder)
+    return workers.worker_daily_scorecard(t.statuses, t.questions, coverage.reviewed_questions(t.reviews))
+
+
+def worker_daily_role_split(spark, folder):
+    return workers.worker_daily_role_split(load_tables(spark, folder).statuses)
+
+
+def identical_answer_share(spark, folder):
+    return workers.identical_answer_share(load_tables(spark, folder).statuses)
+
+
+def worker_weekly_rollup(spark, folder):
+    return workers.worker_weekly_rollup(load_tables(spark, folder).statuses)
+
+
+def worker_mistake_trend(spark, folder):
+    return workers.worker_mistake_trend(_queue(spark, folder).regular_tasks)
+
+
+def score_distribution(spark, folder):
+    return workers.score_distribution(_queue(spark, folder).regular_tasks)
+
+
+def newcomer_cohorts(spark, folder):
+    rq = _queue(spark, folder)
+    return workers.newcomer_cohorts(rq.tenure, rq.newcomer_tasks, rq.reviewed)
+
+
+def worker_work_sessions(spark, folder):
+    return workers.worker_work_sessions(load_tables(spark, folder).statuses)
+
+
+def repeated_status_rows(spark, folder):
+    return workers.repeated_status_rows(load_tables(spark, folder).statuses)
+
+
+def status_transition_counts(spark, folder):
+    return workers.status_transition_counts(load_tables(spark, folder).statuses)
+
+
+def time_to_first_status(spark, folder):
+    t = load_tables(spark, folder)
+    return workers.time_to_first_status(t.questions, t.statuses)
+
+
+def review_outcome_by_worker(spark, folder):
+    t = load_tables(spark, folder)
+    answered = t.statuses.filter(F.col("status") == "answered").select("assignee", "question_uuid").distinct()
+    outcomes = messages.review_outcomes(t.questions).withColumnRenamed("uuid", "question_uuid")
+    joined = answered.join(outcomes, "question_uuid", "inner")
+    return joined.groupBy("assignee").agg(
+        F.count(F.lit(1)).alias("answered"),
+        F.count(F.when(F.col("assessing") == "checked", True)).alias("checked"),
+        F.count(F.when(F.col("assessing") == "edited", True)).alias("edited"),
+        F.count(F.when(F.col("assessing") == "-", True)).alias("unscored"),
+    )
+
+
+def reviewer_workload(spark, folder):
+    t = load_tables(spark, folder)
+    names = t.users.select(F.col("uuid").alias("author_uuid"), F.col("name").alias("reviewer"))
+    finished = F.when(F.col("assessor_status").isNotNull(), F.col("question_uuid"))
+    pending = F.when(F.col("assessor_status").isNull(), F.col("question_uuid"))
+    per = t.reviews.groupBy("author_uuid").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(finished).alias("finished"),
+        F.count_distinct(pending).alias("pending"),
+        F.count_distinct("assessor_status").alias("statuses"),
+    )
+    return per.join(names, "author_uuid", "left").select("author_uuid", "reviewer", "records", "finished", "pending", "statuses")
+
+
+def second_review_disagreements(spark, folder):
+    t = load_tables(spark, folder)
+    done = t.reviews.filter(F.col("question_uuid").isNotNull() & F.col("assessor_status").isNotNull())
+    per = done.groupBy("question_uuid").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.array_sort(F.collect_set("assessor_status")).alias("statuses"),
+        F.count_distinct("author_uuid").alias("reviewers"),
+    )
+    return per.filter(F.col("records") >= 2).select(
+        "question_uuid", "records", "statuses", (F.size("statuses") == 1).alias("agree"), "reviewers"
+    )
+
+
+# Ratings and end users -------------------------------------------------------
+def negative_feedback_by_worker(spark, folder):
+    t = load_tables(spark, folder)
+    return feedback_ops.negative_feedback_by_worker(t.statuses, t.feedback)
+
+
+def feedback_daily_summary(spark, folder):
+    return feedback_ops.feedback_daily_summary(load_tables(spark, folder).feedback)
+
+
+def review_effect_on_feedback(spark, folder):
+    t = load_tables(spark, folder)
+    return feedback_ops.review_effect_on_feedback(t.questions, coverage.reviewed_questions(t.reviews), t.feedback)
+
+
+def cross_attempt_feedback(spark, folder):
+    t = load_tables(spark, folder)
+    return feedback_ops.cross_attempt_feedback(t.feedback, t.questions)
+
+
+def feedback_resends(spark, folder):
+    return feedback_ops.feedback_resends(load_tables(spark, folder).feedback)
+
+
+def channel_daily_volume(spark, folder):
+    t = load_tables(spark, folder)
+    return endusers.channel_daily_volume(t.questions, t.statuses)
+
+
+def end_user_activity(spark, folder):
+    t = load_tables(spark, folder)
+    return endusers.end_user_activity(t.questions, t.feedback)
+
+
+def top_end_users(spark, folder, k: int = 20):
+    return endusers.top_end_users(load_tables(spark, folder).questions, k)
+
+
+# Data quality ------------------------------------------------------------------
+def _quarantine(labeled: DataFrame, output: str) -> DataFrame:
+    """Write clean rows and flagged rows to two tables and return all labeled rows."""
+    from reviewdesk.functions.lineage import materialize
+
+    frozen = materialize(labeled, "validation")
+    sinks.write_table(frozen.filter(F.col("problem").isNull()).drop("problem"), f"{output}/clean")
+    sinks.write_table(frozen.filter(F.col("problem").isNotNull()), f"{output}/quarantine")
+    spark = labeled.sparkSession
+    clean = spark.read.schema(frozen.drop("problem").schema).parquet(f"{output}/clean")
+    flagged = spark.read.schema(frozen.schema).parquet(f"{output}/quarantine")
+    return clean.withColumn("problem", F.lit(None).cast("string")).unionByName(flagged)
+
+
+def status_log_validation(spark, folder, output: str | None = None):
+    t = load_tables(spark, folder)
+    labeled = validation.status_log_validation(t.statuses, t.questions, t.users)
+    return _quarantine(labeled, output or fresh_work_path(spark, "status_log_validation"))
+
+
+def feedback_validation(spark, folder, output: str | None = None):
+    t = load_tables(spark, folder)
+    labeled = validation.feedback_validation(t.feedback, t.questions)
+    return _quarantine(labeled, output or fresh_work_path(spark, "feedback_validation"))
+
+
+def review_record_validation(spark, folder, output: str | None = None):
+    t = load_tables(spark, folder)
+    labeled = validation.review_record_validation(t.reviews, t.questions, t.users)
+    return _quarantine(labeled, output or fresh_work_path(spark, "review_record_validation"))
+
+
+def message_json_validation(spark, folder):
+    from reviewdesk.functions.messages import json_kind, parsed
+
+    q = load_tables(spark, folder).questions
+    v = parsed("messages")
+    arr = F.try_variant_get(v, "$", "array<variant>")
+    texts = F.filter(
+        arr, lambda e: F.schema_of_variant(F.try_variant_get(e, "$.text", "variant")) == F.lit("STRING")
+    )
+    kind = F.when(F.col("messages").isNull(), "null").when(v.isNull(), "invalid").otherwise(json_kind(v))
+    is_array = kind == "array"
+    chars = F.aggregate(
+        texts, F.lit(0).cast("long"), lambda acc, e: acc + F.char_length(F.try_variant_get(e, "$.text", "string"))
+    )
+    return q.select(
+        "uuid",
+        kind.alias("kind"),
+        F.when(is_array, F.size(arr)).cast("int").alias("n_elements"),
+        F.when(is_array, F.size(texts)).cast("int").alias("n_text"),
+        F.when(is_array, chars).cast("long").alias("text_chars"),
+    )
+
+
+def staff_account_gaps(spark, folder):
+    t = load_tables(spark, folder)
+    return validation.staff_account_gaps(t.statuses, t.users)
+
+
+def duplicate_clusters(spark, folder):
+    return graph.duplicate_clusters(_queue(spark, folder).confirmed_pairs)
+
+
+def transitive_review_coverage(spark, folder):
+    rq = _queue(spark, folder)
+    return graph.transitive_review_coverage(rq.reviewed, graph.duplicate_clusters(rq.confirmed_pairs))
+
+
+def question_current_state_upsert(spark, folder, output: str | None = None):
+    """Merge the status log into a question-state table by streaming it, and return the table."""
+    t = load_tables(spark, folder)
+    root = output or fresh_work_path(spark, "question_state")
+    streams.run_question_state(spark, table_path(folder, "cms_question_status"), root)
+    return streams.question_state_result(spark, root, t.questions)
+
+
+# Approximate and learned -------------------------------------------------------
+def approx_daily_distinct_end_users(spark, folder):
+    return approx.approx_daily_distinct_end_users(load_tables(spark, folder).questions)
+
+
+def approx_worker_score_quantiles(spark, folder):
+    return approx.approx_worker_score_quantiles(_queue(spark, folder).regular_tasks)
+
+
+def approx_frequent_note_words(spark, folder):
+    return approx.approx_frequent_note_words(load_tables(spark, folder).questions)
+
+
+def near_duplicate_questions(spark, folder):
+    return similarity.near_duplicate_questions(load_tables(spark, folder).questions)
+
+
+def review_mistake_model(spark, folder):
+    rq = _queue(spark, folder)
+    return models.review_mistake_model(rq.regular_tasks, rq.t.questions, rq.t.feedback)
+
+
+def complaint_group_classifier(spark, folder):
+    return models.complaint_group_classifier(load_tables(spark, folder).feedback)
+
+
+def daily_answer_volume_forecast(spark, folder):
+    return forecast.daily_answer_volume_forecast(load_tables(spark, folder).statuses)
+
+
+def late_status_rows(spark, folder):
+    load_tables(spark, folder)
+    return arrival.late_status_rows(arrival.status_rows_in_arrival_order(spark, folder))
+
+
+# Streams -----------------------------------------------------------------------
+def streaming_worker_day_counts(spark, folder, output: str | None = None):
+    root = output or fresh_work_path(spark, "worker_day_counts")
+    load_tables(spark, folder)
+    streams.run_worker_day_counts(spark, table_path(folder, "cms_question_status"), root)
+    return streams.worker_day_counts_result(spark, root)
+
+
+def streaming_hourly_status_volume(spark, folder, output: str | None = None):
+    root = output or fresh_work_path(spark, "hourly_status_volume")
+    load_tables(spark, folder)
+    streams.run_hourly_status_volume(spark, table_path(folder, "cms_question_status"), root)
+    return streams.hourly_status_volume_result(spark, root)
+
+
+def streaming_negative_feedback_alerts(spark, folder, output: str | None = None):
+    t = load_tables(spark, folder)
+    root = output or fresh_work_path(spark, "negative_feedback_alerts")
+    streams.run_negative_feedback_alerts(spark, table_path(folder, "cms_feedback"), t.questions, root)
+    return streams.latest_complaints_result(spark, root)
+
+
+def quota_fill_status(spark, folder):
+    return _queue(spark, folder).quota_fill_status
+
+
+def review_backlog_by_lane(spark, folder):
+    return _queue(spark, folder).backlog_by_lane

@@ -26,6 +26,33 @@ from reviewdesk.policy import DEFAULT_POLICY, QueuePolicy
 from reviewdesk.sources.tables import Tables
 
 
+def _candidate_counts(tasks: DataFrame, covered: DataFrame) -> DataFrame:
+    return (
+        tasks.join(covered.select("question_uuid"), "question_uuid", "left_anti")
+        .groupBy("assignee", "day")
+        .agg(F.count(F.lit(1)).alias("candidates"))
+    )
+
+
+def _fill_rows(lane: str, quota: DataFrame, candidates: DataFrame, role) -> DataFrame:
+    gap = F.greatest(F.col("need_check") - F.col("assessed"), F.lit(0)).cast("long")
+    joined = quota.join(candidates, ["assignee", "day"], "left")
+    cands = F.coalesce(F.col("candidates"), F.lit(0)).cast("long")
+    queued = F.least(gap, cands)
+    return joined.select(
+        F.lit(lane).alias("lane"),
+        "assignee",
+        "day",
+        role.alias("assignee_role"),
+        F.col("need_check").cast("long").alias("need_check"),
+        F.col("assessed").cast("long").alias("assessed"),
+        gap.alias("gap"),
+        cands.alias("candidates"),
+        queued.alias("queued"),
+        (gap - queued).alias("unfilled"),
+    )
+
+
 class ReviewQueue:
     """Lazy DataFrames of every step of the review queue for one set of tables."""
 
@@ -246,6 +273,37 @@ class ReviewQueue:
         """The merged queue, sorted by priority, percent_assessed, num, assignee, uuid."""
         return lanes.order_queue(self.queue_rows)
 
+    @cached_property
+    def quota_fill_status(self) -> DataFrame:
+        """Per quota row of every lane: the review gap, uncovered candidates, and what stays unfilled."""
+        methodist = F.lit("methodist")
+        parts = [
+            _fill_rows("newcomer", self.newcomer_quota, _candidate_counts(self.newcomer_tasks, self.covered), methodist),
+            _fill_rows(
+                "regular", self.regular_quota, _candidate_counts(self.regular_tasks, self.covered), F.col("assignee_role")
+            ),
+            _fill_rows("failed", self.failed_quota, _candidate_counts(self.failed_tasks, self.covered), methodist),
+            _fill_rows("canceled", self.canceled_quota, _candidate_counts(self.canceled_tasks, self.covered), methodist),
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    @cached_property
+    def backlog_by_lane(self) -> DataFrame:
+        """Queue size per lane and priority date: rows, distinct questions, distinct workers."""
+        ls = self.all_lanes
+        out = None
+        for name in ["newcomer", "complaint", "regular", "failed", "canceled", "popular"]:
+            part = ls[name].withColumn("lane", F.lit(name))
+            out = part if out is None else out.unionByName(part)
+        return out.groupBy("lane", "priority").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("uuid").alias("questions"),
+            F.count_distinct("assignee").alias("workers"),
+        )
+
 
 def review_queue(tables: Tables, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Prioritised quality-review queue over the six tables."""
