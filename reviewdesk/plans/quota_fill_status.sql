@@ -1,0 +1,20 @@
+-- uses: newcomer_quota, regular_quota, failed_quota, canceled_quota, newcomer_tasks, regular_tasks, failed_tasks, canceled_tasks, review_covered_questions
+WITH cands AS (
+  SELECT 'newcomer' AS lane, assignee, day, count(*) AS n FROM newcomer_tasks
+  WHERE question_uuid NOT IN (SELECT question_uuid FROM review_covered_questions) GROUP BY 2, 3
+  UNION ALL SELECT 'regular', assignee, day, count(*) FROM regular_tasks
+  WHERE question_uuid NOT IN (SELECT question_uuid FROM review_covered_questions) GROUP BY 2, 3
+  UNION ALL SELECT 'failed', assignee, day, count(*) FROM failed_tasks
+  WHERE question_uuid NOT IN (SELECT question_uuid FROM review_covered_questions) GROUP BY 2, 3
+  UNION ALL SELECT 'canceled', assignee, day, count(*) FROM canceled_tasks
+  WHERE question_uuid NOT IN (SELECT question_uuid FROM review_covered_questions) GROUP BY 2, 3),
+quotas AS (
+  SELECT 'newcomer' AS lane, assignee, day, 'methodist' AS assignee_role, need_check, assessed FROM newcomer_quota
+  UNION ALL SELECT 'regular', assignee, day, assignee_role, need_check, assessed FROM regular_quota
+  UNION ALL SELECT 'failed', assignee, day, 'methodist', need_check, assessed FROM failed_quota
+  UNION ALL SELECT 'canceled', assignee, day, 'methodist', need_check, assessed FROM canceled_quota)
+SELECT q.lane, q.assignee, q.day, q.assignee_role, q.need_check, q.assessed,
+       greatest(q.need_check - q.assessed, 0) AS gap, coalesce(c.n, 0) AS candidates,
+       least(greatest(q.need_check - q.assessed, 0), coalesce(c.n, 0)) AS queued,
+       greatest(q.need_check - q.assessed, 0) - least(greatest(q.need_check - q.assessed, 0), coalesce(c.n, 0)) AS unfilled
+FROM quotas AS q LEFT JOIN cands AS c ON c.lane = q.lane AND c.assignee = q.assignee AND c.day = q.day

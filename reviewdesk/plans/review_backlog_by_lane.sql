@@ -1,0 +1,10 @@
+-- uses: newcomer_lane, negative_feedback_lane, regular_lane, failed_lane, canceled_lane, popular_lane
+WITH l AS (
+  SELECT 'newcomer' AS lane, * FROM newcomer_lane
+  UNION ALL SELECT 'complaint', * FROM negative_feedback_lane
+  UNION ALL SELECT 'regular', * FROM regular_lane
+  UNION ALL SELECT 'failed', * FROM failed_lane
+  UNION ALL SELECT 'canceled', * FROM canceled_lane
+  UNION ALL SELECT 'popular', * FROM popular_lane)
+SELECT lane, priority, count(*) AS rows, count(DISTINCT uuid) AS questions, count(DISTINCT assignee) AS workers
+FROM l GROUP BY 1, 2

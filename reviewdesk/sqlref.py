@@ -13,7 +13,7 @@ import string
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_DIRS = [_ROOT / "operators", _ROOT / "plans"]
+_DIRS = [_ROOT / "operators", _ROOT / "plans", _ROOT / "streaming"]
 
 DEFAULT_PARAMS = {
     "answered_since": "DATE '2021-12-24'",
@@ -74,5 +74,9 @@ def reference_sql(name: str, **params: str) -> str:
     values = {**DEFAULT_PARAMS, **params}
     ctes = [f"{n} AS (\n{bodies[n]}\n)" for n in order[:-1]]
     main = bodies[name]
-    text = ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
+    if ctes and main.upper().startswith("WITH "):
+        # The query has CTEs of its own: continue the same WITH list.
+        text = "WITH " + ",\n".join(ctes) + ",\n" + main[len("WITH ") :]
+    else:
+        text = ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
     return string.Template(text).substitute(values)
