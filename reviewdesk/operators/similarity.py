@@ -1,17 +1,24 @@
 """Near-duplicate questions by Jaccard similarity of their word sets.
 
-An exact set-similarity join with prefix filtering (Chaudhuri et al., "A
-Primitive Operator for Similarity Joins in Data Cleaning", ICDE 2006; Xiao et
-al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008):
-
-1. word sets are de-duplicated first, so identical bodies share one set;
-2. words are ordered rarest first; with threshold t, two sets with Jaccard
-   >= t must share a word among the first ``|s| - ceil(t |s|) + 1`` of each;
-3. candidate pairs meet on (prefix word, partner size) with the size filter
-   ``t |a| <= |b| <= |a| / t``, which spreads a common word over many keys;
-4. every candidate's similarity is computed exactly from the two word arrays.
-
-No candidate is dropped, so every true pair is found.
+An exact set-similarity join with prefix and positional filtering (Chaudhuri
+et al., "A Primitive Operator for Similarity Joins in Data Cleaning", ICDE
+2006; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+WWW 2008):
+
+1. word sets are de-duplicated and numbered once, so identical bodies share
+   one set and pair with each other at similarity 1;
+2. words are ordered rarest first.  If J(a, b) >= t the sets share at least
+   ``alpha = ceil(t / (1 + t) * (|a| + |b|))`` words, hence a word among the
+   first ``|s| - ceil(t |s|) + 1`` words of each set;
+3. sizes of a true pair differ by at most a factor 1/t, so sizes are cut into
+   geometric bands of ratio 1/t and a set probes its own band and the next:
+   candidates meet on (prefix word, band);
+4. a meeting at ranks i and j can only lead to ``1 + min(|a| - i, |b| - j)``
+   common words; meetings below ``alpha`` are dropped (the first common word
+   of a true pair always passes);
+5. the remaining pairs are verified exactly from the two word arrays.
+
+No true pair can be missed, and no candidate is dropped unverified.
 """
 
 from __future__ import annotations
@@ -21,8 +28,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewdesk.functions.lineage import materialize
+
+_EPS = 1e-9
+
 
 def word_sets(questions: DataFrame) -> DataFrame:
+    """Distinct lower-cased words (maximal non-white-space runs) of each body, sorted."""
     words = F.filter(F.split(F.lower(F.col("body_searchable")), r"(?U)\s+"), lambda w: w != "")
     return questions.select("uuid", F.array_sort(F.array_distinct(words)).alias("words")).filter(
         F.size("words") > 0
@@ -30,57 +42,64 @@ def word_sets(questions: DataFrame) -> DataFrame:
 
 
 def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8) -> DataFrame:
-    sets = word_sets(questions).withColumn("_set", F.xxhash64("words"))
-    # One row per distinct word set; its questions are listed separately.
-    distinct_sets = sets.groupBy("_set", "words").agg(F.count(F.lit(1)).alias("_members")).withColumn(
-        "_n", F.size("words")
+    t = float(threshold)
+    sets = word_sets(questions)
+    distinct_sets = materialize(
+        sets.groupBy("words")
+        .agg(F.count(F.lit(1)).alias("_members"))
+        .withColumn("_n", F.size("words"))
+        .withColumn("_sid", F.monotonically_increasing_id()),
+        "word-sets",
     )
-    members = sets.select("_set", "words", "uuid")
+    members = sets.join(distinct_sets.select("words", "_sid"), "words").select("uuid", "_sid")
 
     freq = distinct_sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("_df"))
-    exploded = distinct_sets.select("_set", "words", "_n", F.explode("words").alias("w")).join(freq, "w")
-    # A small epsilon keeps binary rounding of n * t from shortening a prefix.
-    prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    # Rank words inside each set, rarest first (a set has few words).
-    ranked = exploded.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_set", "words").orderBy("_df", "w"))
-    )
-    prefixes = ranked.filter(F.col("_rank") <= prefix_len).select("_set", "words", "_n", "w")
+    exploded = distinct_sets.select("_sid", "_n", F.explode("words").alias("w")).join(freq, "w")
+    # Rank words inside each set, rarest first (a set holds one body's words).
+    ranked = exploded.withColumn("_rank", F.row_number().over(Window.partitionBy("_sid").orderBy("_df", "w")))
+    prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(t) - F.lit(_EPS)) + 1
+    band = F.floor(F.log(F.col("_n").cast("double")) / F.lit(math.log(1.0 / t))).cast("int")
+    prefixes = ranked.filter(F.col("_rank") <= prefix_len).select("_sid", "_n", "w", "_rank", band.alias("_band"))
 
-    lo = F.ceil(F.col("_n") * F.lit(threshold) - F.lit(1e-9)).cast("int")
-    hi = F.floor(F.col("_n") / F.lit(threshold) + F.lit(1e-9)).cast("int")
-    probes = prefixes.select(
-        F.col("_set").alias("_a"), F.col("words").alias("_wa"), "w", F.explode(F.sequence(lo, hi)).alias("_size")
+    a = prefixes.select(
+        F.col("_sid").alias("_a"), F.col("_n").alias("_na"), F.col("_rank").alias("_ra"), "w",
+        F.explode(F.array(F.col("_band"), F.col("_band") + 1)).alias("_band"),
     )
-    targets = prefixes.select(F.col("_set").alias("_b"), F.col("words").alias("_wb"), "w", F.col("_n").alias("_size"))
-    cands = (
-        probes.join(targets, ["w", "_size"])
-        .filter((F.col("_a") != F.col("_b")) | (F.col("_wa") != F.col("_wb")))
-        .filter(F.col("_wa") < F.col("_wb"))
-        .select("_a", "_wa", "_b", "_wb")
-        .distinct()
+    b = prefixes.select(F.col("_sid").alias("_b"), F.col("_n").alias("_nb"), F.col("_rank").alias("_rb"), "w", "_band")
+    alpha = F.ceil(F.lit(t / (1.0 + t)) * (F.col("_na") + F.col("_nb")) - F.lit(_EPS))
+    met = (
+        a.join(b, ["w", "_band"])
+        .filter(F.col("_a") != F.col("_b"))
+        .filter(
+            (F.col("_nb") >= F.col("_na") * F.lit(t) - F.lit(_EPS))
+            & (F.col("_na") >= F.col("_nb") * F.lit(t) - F.lit(_EPS))
+        )
+        .filter(F.lit(1) + F.least(F.col("_na") - F.col("_ra"), F.col("_nb") - F.col("_rb")) >= alpha)
     )
+    cands = met.select(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).distinct()
+
+    wa = distinct_sets.select(F.col("_sid").alias("_a"), F.col("words").alias("_wa"))
+    wb = distinct_sets.select(F.col("_sid").alias("_b"), F.col("words").alias("_wb"))
     inter = F.size(F.array_intersect("_wa", "_wb"))
     union = F.size(F.array_union("_wa", "_wb"))
-    pairs = cands.withColumn("jaccard", inter.cast("double") / union).filter(F.col("jaccard") >= F.lit(threshold))
-
-    ma = members.select(F.col("_set").alias("_a"), F.col("words").alias("_wa"), F.col("uuid").alias("_ua"))
-    mb = members.select(F.col("_set").alias("_b"), F.col("words").alias("_wb"), F.col("uuid").alias("_ub"))
-    across = pairs.join(ma, ["_a", "_wa"]).join(mb, ["_b", "_wb"]).select("_ua", "_ub", "jaccard")
-    # Questions with the very same word set are pairs of similarity 1.
-    same = ma.join(
-        distinct_sets.filter(F.col("_members") > 1).select(F.col("_set").alias("_a"), F.col("words").alias("_wa")),
-        ["_a", "_wa"],
+    pairs = (
+        cands.join(wa, "_a")
+        .join(wb, "_b")
+        .select("_a", "_b", (inter.cast("double") / union).alias("jaccard"))
+        .filter(F.col("jaccard") >= F.lit(t))
     )
-    same_b = same.select("_a", "_wa", F.col("_ua").alias("_ub"))
-    within = same.join(same_b, ["_a", "_wa"]).filter(F.col("_ua") < F.col("_ub")).select(
-        "_ua", "_ub", F.lit(1.0).alias("jaccard")
+
+    ma = members.select(F.col("_sid").alias("_a"), F.col("uuid").alias("_ua"))
+    mb = members.select(F.col("_sid").alias("_b"), F.col("uuid").alias("_ub"))
+    across = pairs.join(ma, "_a").join(mb, "_b").select("_ua", "_ub", "jaccard")
+    # Questions with the very same word set pair at similarity 1.
+    shared = distinct_sets.filter(F.col("_members") > 1).select(F.col("_sid").alias("_a"))
+    same = ma.join(shared, "_a")
+    within = (
+        same.join(same.select("_a", F.col("_ua").alias("_ub")), "_a")
+        .filter(F.col("_ua") < F.col("_ub"))
+        .select("_ua", "_ub", F.lit(1.0).alias("jaccard"))
     )
-    both = across.unionByName(within)
-    return both.select(
+    return across.unionByName(within).select(
         F.least("_ua", "_ub").alias("uuid_a"), F.greatest("_ua", "_ub").alias("uuid_b"), "jaccard"
-    ).distinct()
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    return size - math.ceil(size * threshold) + 1
+    )
