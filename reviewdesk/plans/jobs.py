@@ -35,8 +35,14 @@ from reviewdesk.session import work_path
 from reviewdesk.sources.tables import load_tables
 
 
-def _queue(spark: SparkSession, folder: str) -> ReviewQueue:
-    return ReviewQueue(load_tables(spark, folder))
+def _queue(spark: SparkSession, folder: str, freeze: bool = False) -> ReviewQueue:
+    """Queue steps over the tables.
+
+    Single reports keep plain lineage (their consumers share identical
+    subplans, so Spark reuses the exchanges); jobs that build several lanes
+    freeze the shared work table and review state once.
+    """
+    return ReviewQueue(load_tables(spark, folder), freeze=freeze)
 
 
 # Review state ---------------------------------------------------------------
@@ -149,7 +155,7 @@ def popular_lane(spark, folder):
 
 def review_queue(spark, folder, output: str | None = None):
     """Build the queue, replace the table at ``output`` with it and return it in order."""
-    queue = _queue(spark, folder).queue
+    queue = _queue(spark, folder, freeze=True).queue
     path = output or work_path(spark, "review_queue")
     sinks.write_table(queue, path)
     return lanes.order_queue(spark.read.schema(queue.schema).parquet(path))
@@ -481,8 +487,8 @@ def streaming_negative_feedback_alerts(spark, folder, output: str | None = None)
 
 
 def quota_fill_status(spark, folder):
-    return _queue(spark, folder).quota_fill_status
+    return _queue(spark, folder, freeze=True).quota_fill_status
 
 
 def review_backlog_by_lane(spark, folder):
-    return _queue(spark, folder).backlog_by_lane
+    return _queue(spark, folder, freeze=True).backlog_by_lane

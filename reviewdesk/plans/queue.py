@@ -56,15 +56,20 @@ def _fill_rows(lane: str, quota: DataFrame, candidates: DataFrame, role) -> Data
 class ReviewQueue:
     """Lazy DataFrames of every step of the review queue for one set of tables."""
 
-    def __init__(self, tables: Tables, policy: QueuePolicy = DEFAULT_POLICY):
+    def __init__(self, tables: Tables, policy: QueuePolicy = DEFAULT_POLICY, freeze: bool = True):
+        """``freeze`` writes the shared intermediates once; turn it off for one-off small reports."""
         self.t = tables
         self.policy = policy
+        self.freeze = freeze
+
+    def _frozen(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.freeze else df
 
     # Review state -----------------------------------------------------------
     @cached_property
     def review_state(self) -> DataFrame:
         """Covered questions with a ``reviewed`` flag, computed once."""
-        return materialize(coverage.review_state(self.t.reviews, self.t.duplicates), "review-state")
+        return self._frozen(coverage.review_state(self.t.reviews, self.t.duplicates), "review-state")
 
     @cached_property
     def reviewed(self) -> DataFrame:
@@ -90,7 +95,7 @@ class ReviewQueue:
     @cached_property
     def work(self) -> DataFrame:
         """All lane-relevant status rows joined to their questions, computed once."""
-        return materialize(cohorts.work_rows(self.t.statuses, self.t.questions, self.tenure, self.policy), "work")
+        return self._frozen(cohorts.work_rows(self.t.statuses, self.t.questions, self.tenure, self.policy), "work")
 
     @cached_property
     def newcomer_tasks(self) -> DataFrame:
