@@ -26,7 +26,11 @@ def test_numbering_matches_brute_force_with_a_hot_group(spark):
     rows += [(f"g{random.randrange(40)}", random.choice([None, 1, 2, 3]), f"x{i:05d}") for i in range(500)]
     rows += [(None, 1, "n1"), (None, None, "n2")]
     df = spark.createDataFrame(rows, "g string, p int, id string").repartition(7)
-    got = {r.id: r.num for r in number_rows(df, ["g"], [F.col("p").desc_nulls_first(), F.col("id").asc()]).collect()}
+    order = [F.col("p").desc_nulls_first(), F.col("id").asc()]
+    # window_limit=0 forces the range-partitioned path; 10**6 takes the checked window.
+    got = {r.id: r.num for r in number_rows(df, ["g"], order, window_limit=0).collect()}
+    small = {r.id: r.num for r in number_rows(df, ["g"], order).collect()}
+    assert small == got
     expected = {}
     groups = {}
     for g, p, i in rows:
