@@ -233,3 +233,23 @@ def time_to_first_status(questions: DataFrame, statuses: DataFrame) -> DataFrame
         F.col("_f.created_at").alias("first_at"),
         ((ntz_micros(F.col("_f.created_at")) - ntz_micros("_q_at")) / F.lit(60_000_000.0)).alias("minutes"),
     )
+
+
+def review_agreement_by_worker(statuses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per worker: answered questions reviewed twice or more, and how many of those reviews agree.
+
+    Shows whose work reviewers disagree on, to calibrate reviewers against a
+    worker's record.  Reviews are reduced to one row per question first.
+    """
+    done = reviews.filter(F.col("question_uuid").isNotNull() & F.col("assessor_status").isNotNull())
+    per_q = done.groupBy("question_uuid").agg(
+        F.count(F.lit(1)).alias("_records"), F.count_distinct("assessor_status").alias("_statuses")
+    ).filter(F.col("_records") >= 2)
+    answered = statuses.filter((F.col("status") == "answered") & F.col("question_uuid").isNotNull()).select(
+        "assignee", "question_uuid"
+    ).distinct()
+    out = answered.join(per_q, "question_uuid").groupBy("assignee").agg(
+        F.count(F.lit(1)).alias("multi_reviewed"),
+        F.count(F.when(F.col("_statuses") == 1, True)).alias("agreeing"),
+    )
+    return out.withColumn("agreement_share", F.col("agreeing").cast("double") / F.col("multi_reviewed"))

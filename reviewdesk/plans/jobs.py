@@ -492,3 +492,8 @@ def quota_fill_status(spark, folder):
 
 def review_backlog_by_lane(spark, folder):
     return _queue(spark, folder, freeze=True).backlog_by_lane
+
+
+def review_agreement_by_worker(spark, folder):
+    t = load_tables(spark, folder)
+    return workers.review_agreement_by_worker(t.statuses, t.reviews)
