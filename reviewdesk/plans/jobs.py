@@ -9,6 +9,8 @@ table).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ from reviewdesk.session import work_path
 from reviewdesk.sources.tables import load_tables
 
 
+def default_output(spark: SparkSession, name: str, folder: str) -> str:
+    """Output path of a job run on ``folder``: reruns on the same tables replace it."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, name, key)
+
+
 def _queue(spark: SparkSession, folder: str, freeze: bool = False) -> ReviewQueue:
     """Queue steps over the tables.
 
@@ -156,7 +164,7 @@ def popular_lane(spark, folder):
 def review_queue(spark, folder, output: str | None = None):
     """Build the queue, replace the table at ``output`` with it and return it in order."""
     queue = _queue(spark, folder, freeze=True).queue
-    path = output or work_path(spark, "review_queue")
+    path = output or default_output(spark, "review_queue", folder)
     sinks.write_table(queue, path)
     return lanes.order_queue(spark.read.schema(queue.schema).parquet(path))
 
@@ -180,7 +188,7 @@ def message_keyword_report(spark, folder, start=None, end=None, keyword="many",
     """Build the pay-check export, write it as a file set and return it."""
     t = load_tables(spark, folder)
     report = messages.message_keyword_report(t.statuses, t.questions, t.reviews, t.users, start, end, keyword)
-    return sinks.write_and_read(report, output or work_path(spark, "message_keyword_report"))
+    return sinks.write_and_read(report, output or default_output(spark, "message_keyword_report", folder))
 
 
 def multi_task_answer_counts(spark, folder, start=None, end=None, keyword="many"):
@@ -221,7 +229,7 @@ def user_task_history(spark, folder, user: str | None = None):
 def user_history_export(spark, folder, output: str | None = None):
     """Write every user's history as one folder per user and return the written rows."""
     t = load_tables(spark, folder)
-    path = output or work_path(spark, "user_history_export")
+    path = output or default_output(spark, "user_history_export", folder)
     history.write_user_history_export(history.all_user_histories(t.questions, t.feedback), path)
     return history.read_user_history_export(spark, path)
 
