@@ -8,11 +8,8 @@ Documents are linked if their sets of five-word shingles have a Jaccard similari
    halves the hashing for a signature of the same length.  Bands of four values
    become buckets; at the threshold, 1 pair in 2,000 shares none of the 20.
 2. Documents with equal sets are one class from here on, so exact copies never meet in pairs.
-3. Candidates are compared on their full sets.  Each member of a bucket is first compared with
-   the bucket's least document only, which links most groups of near copies
-   without forming all their pairs.  Then only members of different components are left to compare:
-   again first with one document of each component, and at last whoever is still apart.
-   So no candidate is left out, and a bucket that is one component already costs nothing.
+3. Members of a bucket are compared on their full sets, in an order that needs few
+   pairs where many are alike (``linking``).
 
 Defined cases: a document without words, or without text, is linked with nothing; one with fewer
 than five words has all of them as its one shingle; rows that repeat get the same
@@ -25,13 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.corpus import table
+from reviewdesk.llm.linking import link_members, shared_buckets
 from reviewdesk.llm.shingles import mix, odd_numbers, shingle_sets
-from reviewdesk.operators.graph import components
 
 BANDS = 20
 ROWS = 4
@@ -90,53 +87,19 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.filter(100 * F.col("common") >= PERCENT * both).select("a", "b")
 
 
-def _met(members: DataFrame, others: DataFrame, apart: Column) -> DataFrame:
-    """Pairs (a, b) of ``members`` with ``others`` of the same bucket that are ``apart`` and near enough in size."""
-    near = 100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n")
-    met = members.join(others, "bucket").filter((F.col("id") != F.col("other")) & apart & near)
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-
-def _least() -> Column:
-    """An aggregate: the least member, as (other, other_n)."""
-    return F.min(F.struct(F.col("id").alias("other"), F.col("n").alias("other_n"))).alias("least")
-
-
 def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, component) of the classes that have links; ``classes`` has (id, n, bands), an id standing for its class."""
     banded = classes.select("id", "n", F.posexplode("bands").alias("place", "value"))
     buckets = materialize(banded.select(F.xxhash64("place", "value").alias("bucket"), "id", "n"), "near-buckets")
-    shared = buckets.groupBy("bucket").agg(_least(), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    shared = materialize(shared.select("bucket", "least.*"), "near-shared")
-    members = materialize(buckets.join(shared.select("bucket"), "bucket"), "near-members")
+    shared = shared_buckets(buckets)
+    members = materialize(buckets.join(shared, "bucket", "left_semi"), "near-members")
 
     wanted = members.select("id").distinct()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     texts = texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
     sets = materialize(texts.mapInArrow(_sets, "id long, shingles array<long>"), "near-sets")
-
-    tested = materialize(_met(members, shared, F.lit(True)), "near-pairs")
-    links = materialize(_similar(tested, sets), "near-links")
-    while True:
-        found = materialize(components(links, "a", "b"), "near-components")
-        placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        placed = materialize(placed, "near-placed")
-        several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-        several = materialize(several.select("bucket"), "near-several")
-        apart = materialize(placed.join(several, "bucket"), "near-apart")
-        first = apart.groupBy("bucket", F.col("component").alias("of")).agg(_least()).select("bucket", "of", "least.*")
-        pairs = _met(apart, materialize(first, "near-first"), F.col("component") != F.col("of"))
-        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        new = materialize(_similar(pairs, sets), "near-links")
-        tested = tested.unionByName(pairs)
-        if new.isEmpty():
-            break
-        links = links.unionByName(new)
-    # No component's least document links it to another; what is left is to compare their other members.
-    rest = apart.select("bucket", F.col("component").alias("of"), F.col("id").alias("other"), F.col("n").alias("other_n"))
-    pairs = _met(apart, rest, F.col("component") < F.col("of")).join(tested, ["a", "b"], "left_anti")
-    new = materialize(_similar(materialize(pairs, "near-pairs"), sets), "near-links")
-    return found if new.isEmpty() else components(links.unionByName(new), "a", "b")
+    near = 100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n")
+    return link_members(members, shared, near, lambda pairs: _similar(pairs, sets))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ list of blocked URLs, which may hold billions:
 1. Both sides are brought to a canonical form (no scheme, ``www.``, trailing
    slash, query or fragment), so that variants of one page meet.
 2. A blocked Bloom filter of the list tells in one lookup of one 64-bit word that
-   a URL isn't listed.  It has at most ``MAX_BLOCKS`` words whatever the list's
-   length, so it can be sent to every executor.
+   a URL isn't listed.  Its size has a fixed bound
+   whatever the list's length, so it can be sent to every executor.
 3. Only URLs that pass it go to an exact join with the list, which removes
    the false positives.  A list too long for the filter lets more URLs through
    to that join and changes no result.
@@ -19,12 +19,11 @@ fits no rule and is allowed; repeated rows are judged alike.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
+from reviewdesk.llm.bloom import with_possible
 from reviewdesk.llm.corpus import table
 
 #: (verdict, host, start of the path)
@@ -38,10 +37,6 @@ RULES = (
 LISTED_WORDS = ("disgusting", "scum", "stupid", "trash")
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: 2 ** 20 words of 64 bits: 8 MB, about 16 MB as rows.
-MAX_BLOCKS = 2**20
-BITS_PER_URL = 16
-PROBES = 4
 
 
 def _part(url: Column, group: int) -> Column:
@@ -75,22 +70,6 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return F.coalesce(*found, nothing)
 
 
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks))
-
-
-def _bits(url: Column) -> Column:
-    """The word with the URL's bits set: six bits of a second hash choose each."""
-    h = F.xxhash64(url, F.lit("bits"))
-    places = [F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(PROBES)]
-    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places])
-
-
-def bloom_filter(urls: DataFrame, blocks: int) -> DataFrame:
-    """(block, word) of the distinct canonical URLs in ``urls.url``: at most ``blocks`` rows."""
-    return urls.groupBy(_block(F.col("url"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("url"))).alias("word"))
-
-
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """Judge ``pages`` (page_id, url) by the rules and by the URLs in ``listed.url``.
 
@@ -101,19 +80,11 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, str
         listed.select(canonical(url_host(F.col("url")), url_path(F.col("url"))).alias("url")).filter("url IS NOT NULL").distinct(),
         "listed-urls",
     )
-    wanted = max(1, urls.count() * BITS_PER_URL // 64)
-    blocks = min(MAX_BLOCKS, 1 << (wanted - 1).bit_length())
-    bloom = bloom_filter(urls, blocks)
-
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parsed.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules)).withColumn(
         "canonical", F.when(F.col("ruled").isNull(), canonical(F.col("host"), F.col("path")))
     )
-    word = F.coalesce(F.col("word"), F.lit(0).cast("long"))
-    bits = _bits(F.col("canonical"))
-    passed = judged.join(F.broadcast(bloom), _block(F.col("canonical"), blocks) == F.col("block"), "left").withColumn(
-        "possible", F.col("canonical").isNotNull() & (word.bitwiseAND(bits) == bits)
-    )
+    passed = with_possible(judged, "canonical", urls)
     hits = passed.filter("possible").join(urls.withColumn("listed", F.lit(True)), F.col("canonical") == urls["url"], "left")
     rest = passed.filter("NOT possible").withColumn("listed", F.lit(False))
     columns = ["page_id", "host", "path", "ruled", F.coalesce("listed", F.lit(False)).alias("listed")]
