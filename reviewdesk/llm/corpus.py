@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +27,16 @@ def whole_text(text: str = "text") -> Column:
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.array_remove(F.split(text, GAP + "+"), "")
+
+
+def slices(texts: pa.Array, chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+    """The texts in lists of about ``chars`` characters, each with the place of its first."""
+    begin, size, held = 0, 0, []
+    for i, text in enumerate(texts):
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= chars:
+            yield begin, held
+            begin, size, held = i + 1, 0, []
+    if held:
+        yield begin, held

@@ -4,9 +4,10 @@ Things that may be alike share a bucket.  A bucket can hold a large part of all
 members don't all meet:
 
 1. Each member is compared with the bucket's least one.  That links most groups of near copies.
-2. Members of different components are compared with one member of each other component
-   of their bucket, as long as that finds new links.
-3. At last, whoever is still apart is compared with the other members of the other components.
+2. Where members are still apart, two of them, drawn anew each time, are compared with all that they aren't
+   connected with, as long as that finds new links.  In a group whose members are alike more often than not,
+   what is apart shrinks by more than half each time.
+3. At last, whoever is still apart is compared with all members of the other components.
 
 So every pair in a bucket is compared or already connected, and a bucket that has become one
 component costs nothing more.
@@ -15,6 +16,7 @@ component costs nothing more.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,21 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return materialize(found.select("bucket", "least.*"), "linking-shared")
 
 
+def dealt_in_blocks(rows: DataFrame, by: list[str], key: str, size: int) -> DataFrame:
+    """``rows`` so that all of a group ``by`` can meet in tasks of about 2 * ``size`` rows: adds own, part and block.
+
+    A group is cut into parts by a hash of ``key``.  Each row of part ``own`` comes once for each pair
+    (part, block) of parts that has ``own`` in it, so any two rows of a group meet.
+    """
+    parts = rows.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64(key, F.lit("part")), F.col("parts")).cast("int").alias("own")
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    place = lambda part, block: F.struct(part.alias("part"), block.alias("block"))
+    places = F.array_union(F.transform(every, lambda b: place(F.col("own"), b)), F.transform(every, lambda p: place(p, F.col("own"))))
+    dealt = rows.join(materialize(parts, "linking-parts"), by).select("*", own).withColumn("place", F.explode(places))
+    return dealt.select("*", "place.*").drop("place", "parts")
+
+
 def link_members(
     members: DataFrame, shared: DataFrame, near: Column, similar: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -50,14 +67,16 @@ def link_members(
     """
     tested = materialize(_met(members, shared, F.lit(True), near), "linking-pairs")
     links = materialize(similar(tested), "linking-links")
-    while True:
+    for turn in count():
         found = materialize(components(links, "a", "b"), "linking-components")
         placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         placed = materialize(placed, "linking-placed")
         several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
         apart = materialize(placed.join(materialize(several, "linking-several"), "bucket", "left_semi"), "linking-apart")
-        first = apart.groupBy("bucket", F.col("component").alias("of")).agg(_least()).select("bucket", "of", "least.*")
-        pairs = _met(apart, materialize(first, "linking-first"), F.col("component") != F.col("of"), near)
+        draw = F.struct(F.xxhash64("id", F.lit(turn)), F.col("component").alias("of"), F.col("id").alias("other"), F.col("n").alias("other_n"))
+        drawn = apart.groupBy("bucket").agg(F.array(F.min(draw), F.max(draw)).alias("drawn"))
+        drawn = materialize(drawn.select("bucket", F.explode("drawn").alias("drawn")).select("bucket", "drawn.*"), "linking-drawn")
+        pairs = _met(apart, drawn, F.col("component") != F.col("of"), near)
         pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"), "linking-pairs")
         new = materialize(similar(pairs), "linking-links")
         tested = tested.unionByName(pairs)

@@ -8,8 +8,10 @@ Documents are linked if their sets of five-word shingles have a Jaccard similari
    halves the hashing for a signature of the same length.  Bands of four values
    become buckets; at the threshold, 1 pair in 2,000 shares none of the 20.
 2. Documents with equal sets are one class from here on, so exact copies never meet in pairs.
-3. Members of a bucket are compared on their full sets, in an order that needs few
-   pairs where many are alike (``linking``).
+3. Each member of a bucket is compared with the bucket's least one, on their full sets.  That
+   links most groups of near copies without forming their pairs.
+4. Buckets whose members are still in several components are compared as a whole, in blocks: one
+   matrix product counts what all documents of a block share, and only links leave the task.
 
 Defined cases: a document without words, or without text, is linked with nothing; one with fewer
 than five words has all of them as its one shingle; rows that repeat get the same
@@ -21,19 +23,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.corpus import table
-from reviewdesk.llm.linking import link_members, shared_buckets
+from reviewdesk.llm.linking import dealt_in_blocks, shared_buckets
 from reviewdesk.llm.shingles import mix, odd_numbers, shingle_sets
+from reviewdesk.operators.graph import components
 
 BANDS = 20
 ROWS = 4
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: Documents of a bucket that a task compares with as many others.
+BLOCK_ROWS = 250
 SET_KEY = ["n_shingles", "sum_1", "sum_2"]
 
 #: Each permutation gives a value to BANDS / 2 * ROWS rows of minima and as many of maxima.
@@ -87,6 +93,34 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.filter(100 * F.col("common") >= PERCENT * both).select("a", "b")
 
 
+def _links_within(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that connect all of ``rows`` (id, shingles) that are similar, directly or through each other."""
+    rows = rows.sort_values("id", ignore_index=True)
+    ids, sizes = rows["id"].to_numpy(), rows["shingles"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    _, column, seen = np.unique(np.concatenate(rows["shingles"].tolist()), return_inverse=True, return_counts=True)
+    # Only shingles of several documents count, some thousand columns at a time.
+    place = np.cumsum(seen > 1) - 1
+    owner, column = owner[seen[column] > 1], place[column[seen[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(rows), len(rows)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        own = slice(*np.searchsorted(column, [at, at + 4096]))
+        holds = np.zeros((len(rows), 4096), np.float32)
+        holds[owner[own], column[own] - at] = 1
+        common += holds @ holds.T
+    alike = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(alike, True)
+    root = np.arange(len(rows))
+    for i in range(len(rows)):
+        joined = np.unique(root[alike[i]])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    linked = root != np.arange(len(rows))
+    return pd.DataFrame({"a": ids[root[linked]], "b": ids[linked]})
+
+
 def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, component) of the classes that have links; ``classes`` has (id, n, bands), an id standing for its class."""
     banded = classes.select("id", "n", F.posexplode("bands").alias("place", "value"))
@@ -99,7 +133,18 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     texts = texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
     sets = materialize(texts.mapInArrow(_sets, "id long, shingles array<long>"), "near-sets")
     near = 100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n")
-    return link_members(members, shared, near, lambda pairs: _similar(pairs, sets))
+    met = members.join(shared, "bucket").filter((F.col("id") != F.col("other")) & near)
+    links = materialize(_similar(met.select(F.col("other").alias("a"), F.col("id").alias("b")).distinct(), sets), "near-links")
+
+    found = materialize(components(links, "a", "b"), "near-components")
+    placed = materialize(members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "near-placed")
+    # Two members have met already.
+    several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
+    several = materialize(several.filter("x < y AND size > 2").select("bucket"), "near-several")
+    apart = materialize(placed.join(several, "bucket", "left_semi").select("bucket", "id"), "near-apart")
+    blocks = dealt_in_blocks(apart, ["bucket"], "id", BLOCK_ROWS).filter("part <= block").join(sets, "id")
+    more = blocks.groupBy("bucket", "part", "block").applyInPandas(_links_within, "a long, b long")
+    return components(links.unionByName(materialize(more.distinct(), "near-links")), "a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

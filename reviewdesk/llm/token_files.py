@@ -28,6 +28,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.corpus import table, whole_text
+from reviewdesk.llm.corpus import slices, table, whole_text
 from reviewdesk.session import fresh_work_path
 
 BLOCK = 4096
@@ -44,6 +45,12 @@ PART_SCHEMA = "shard int, part int, doc_ids array<long>, ends array<long>, block
 #: Bits that an exception costs.
 EXCEPTION = 16 + 32
 
+#: The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves, these for others.
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE = chr(BYTE_LETTERS[32])
+#: Where the Latin letters end that every Unicode version counts as letters.
+LATIN_END = "\u0250"
+
 
 def pack_ids(ids: np.ndarray) -> bytes:
     """``ids`` (uint32) as an index and frames."""
@@ -94,7 +101,7 @@ class TextEncoder:
     """
 
     KNOWN = 1_000_000
-    AT_ONCE = 5_000
+    AT_ONCE = 200
     INSIDE_RUN = re.compile(r"\s[ \n](?:\s|\Z)")
 
     def __init__(self, path: str) -> None:
@@ -104,6 +111,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         (self.tab,) = self._ids("\t")
+        self.ends = {mark: self._ids(mark).tobytes() for mark in ",."}
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -114,18 +122,33 @@ class TextEncoder:
         return piece if piece[:1] == "\n" else " " + piece
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces side by side, with tabs between them; those with tabs, or that end in white space, alone."""
-        alone = {piece for piece in pieces if not piece or piece[-1].isspace() or "\t" in piece}
-        for piece in alone:
-            self.known[piece] = self._ids(self._written(piece)).tobytes()
-        joined = [piece for piece in pieces if piece not in alone]
-        for at in range(0, len(joined), self.AT_ONCE):
-            some = joined[at : at + self.AT_ONCE]
+        """Encode new pieces: words of letters with or without a comma or full stop one by one, others side by side."""
+        known, tokenize, words, others = self.known, self.tokenizer.model.tokenize, [], []
+        flat, sizes = [], []
+        for piece in pieces:
+            word = piece[:-1] if piece[-1:] in self.ends else piece
+            if word.isalpha() and (word.isascii() or max(word) < LATIN_END):
+                # A space and letters are one unit to the tokenizer, so its model takes them directly.
+                text = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                tokens = tokenize(SPACE + text)
+                flat += [token.id for token in tokens]
+                words.append(piece)
+                sizes.append(4 * len(tokens))
+            elif not piece or piece[-1].isspace() or "\t" in piece:
+                known[piece] = self._ids(self._written(piece)).tobytes()
+            else:
+                others.append(piece)
+        data, start = np.array(flat, "<u4").tobytes(), 0
+        for piece, size in zip(words, sizes):
+            known[piece] = data[start : start + size] + self.ends.get(piece[-1:], b"")
+            start += size
+        for at in range(0, len(others), self.AT_ONCE):
+            some = others[at : at + self.AT_ONCE]
             ids = self._ids("\t".join(map(self._written, some)))
             ends = [*(4 * np.flatnonzero(ids == self.tab)).tolist(), 4 * len(ids)]
             data, start = ids.tobytes(), 0
             for piece, end in zip(some, ends, strict=True):
-                self.known[piece] = data[start:end]
+                known[piece] = data[start:end]
                 start = end + 4
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -140,24 +163,17 @@ class TextEncoder:
         return [self._ids(own[0]).tobytes() + b"".join(map(get, own[1:])) for own in pieces]
 
 
-def _slices(texts: pa.Array, chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
-    """The texts in lists of about ``chars`` characters, each with the place of its first."""
-    begin, size, held = 0, 0, []
-    for i, text in enumerate(texts):
-        held.append(text.as_py())
-        size += len(held[-1])
-        if size >= chars:
-            yield begin, held
-            begin, size, held = i + 1, 0, []
-    if held:
-        yield begin, held
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder, with the words it knows, for all tasks of a worker process."""
+    return TextEncoder(path)
 
 
 def _writer(tokenizer: str, end_id: int) -> Callable:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, part = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, part = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
 
         def packed() -> pa.RecordBatch:
@@ -167,7 +183,7 @@ def _writer(tokenizer: str, end_id: int) -> Callable:
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for begin, texts in _slices(batch["text"]):
+            for begin, texts in slices(batch["text"]):
                 for i, own in enumerate(encoder.encode(texts), begin):
                     doc_ids.append(batch["doc_id"][i].as_py())
                     ids.append(own + end)

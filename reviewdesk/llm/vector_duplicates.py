@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.corpus import table
 from reviewdesk.llm.flat_graph import build, search, unit
+from reviewdesk.llm.linking import dealt_in_blocks
 from reviewdesk.operators.graph import components
 
 LEAST_COSINE = 0.93
@@ -35,7 +36,7 @@ LEAST_COSINE = 0.93
 SAMPLE_ROWS = 20_000
 SHARD_ROWS = 1000
 MAX_CENTRES = 4096
-OVERLAP = 2
+OVERLAP = 3
 #: Nodes of a part, at most.
 PART_ROWS = 4000
 PLACE = ["label", "shard", "part", "block"]
@@ -88,21 +89,6 @@ def _sharded(nodes: DataFrame, centres: dict) -> DataFrame:
     return nodes.mapInPandas(assign, ", ".join(f"{k} {v}" for k, v in kinds.items()) + ", shard long, home boolean")
 
 
-def _dealt(sharded: DataFrame) -> DataFrame:
-    """Rows with the part whose nodes they belong to and the block of queries they search in.
-
-    In a shard of p parts each vector is a node of one part, met by all p blocks, and a query of one block, which
-    visits all p parts.
-    """
-    sizes = sharded.groupBy("label", "shard").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("vec_id", F.lit("part")), F.col("parts")).cast("int").alias("own")
-    rows = sharded.join(materialize(sizes, "vector-shards"), ["label", "shard"]).select("*", own)
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    place = lambda part, block: F.struct(part.alias("part"), block.alias("block"))
-    places = F.array_union(F.transform(every, lambda b: place(F.col("own"), b)), F.transform(every, lambda p: place(p, F.col("own"))))
-    return rows.withColumn("place", F.explode(places)).select("*", "place.*").drop("place", "parts")
-
-
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
     ids = rows["vec_id"].to_numpy()
     return pd.DataFrame({"vec_id": ids, "near": [ids[e[e >= 0]] for e in build(unit(rows["v"].tolist()))]})
@@ -144,7 +130,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     usable = materialize(_usable(vectors), "vectors")
     nodes = usable.groupBy("label", "v").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     nodes = materialize(nodes.filter("vec_id IS NOT NULL"), "vector-nodes")
-    placed = materialize(_dealt(_sharded(nodes, fit_centres(nodes))), "vector-places")
+    placed = materialize(dealt_in_blocks(_sharded(nodes, fit_centres(nodes)), ["label", "shard"], "vec_id", PART_ROWS), "vector-places")
 
     built = placed.filter("part = own AND block = own").groupBy("label", "shard", "part").applyInPandas(_build, "vec_id long, near array<long>")
     united = built.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
