@@ -7,8 +7,9 @@ difference between a string, a number and an object for every element:
 * NULL, invalid JSON or anything but a top-level array gives no elements;
 * an element that is not an object, or has no ``text`` member, has NULL text.
 
-Spark's parser stops after the first complete value, so text with trailing
-characters after the closing bracket is rejected explicitly.
+Spark's parser stops after the first complete value.  A text is therefore taken only if it
+still parses as the one element of an array and as the member of an object: text behind the value, or
+a second value, breaks one of the two.
 """
 
 from __future__ import annotations
@@ -20,17 +21,9 @@ from pyspark.sql import functions as F
 def parsed(messages: Column | str = "messages") -> Column:
     """The messages as a VARIANT, NULL when not one complete JSON value."""
     col = F.col(messages) if isinstance(messages, str) else messages
-    v = F.try_parse_json(col)
-    trimmed = F.trim(col)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    complete = (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .when(first == '"', last == '"')
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, v)
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), F.try_parse_json(col))
 
 
 def elements(messages: Column | str = "messages") -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import day_on_or_after, work_day
-from reviewdesk.functions.sizing import broadcast_if_small
 from reviewdesk.functions.text import not_identical_reason
 from reviewdesk.policy import DEFAULT_POLICY, QueuePolicy
 
@@ -37,7 +36,7 @@ def worker_daily_activity(
     statuses: DataFrame, users: DataFrame, role: str = METHODIST, policy: QueuePolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Status rows in ``role`` per worker-day, counted once per live account of that role."""
-    accounts = broadcast_if_small(account_lifetimes(users, role, policy))
+    accounts = account_lifetimes(users, role, policy)
     rows = statuses.filter(F.col("assignee_role") == role).select("assignee", "created_at")
     paired = rows.join(
         accounts,

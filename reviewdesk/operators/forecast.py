@@ -29,7 +29,9 @@ def daily_answer_volume(statuses: DataFrame, policy=DEFAULT_POLICY) -> DataFrame
 
 def daily_answer_volume_forecast(statuses: DataFrame, horizon: int = 14, weeks: int = 4, policy=DEFAULT_POLICY):
     """Columns: day, assignee_role, kind ('actual' or 'forecast'), answered, forecast."""
-    daily = daily_answer_volume(statuses, policy)
+    # The last work day is still running when the log ends, so it is forecast and not learned from.
+    running = statuses.agg(F.max(work_day("created_at", policy.day_offset_hours)).alias("_running"))
+    daily = daily_answer_volume(statuses, policy).join(running, F.col("day") < F.col("_running")).drop("_running")
     roles = daily.groupBy("assignee_role").agg(F.max("day").alias("_last"))
     # Complete calendar per role so that days without answers count as zero.
     span = daily.groupBy("assignee_role").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import day_between, work_day
 from reviewdesk.functions.messages import element_text, elements
-from reviewdesk.functions.sizing import broadcast_if_small
 from reviewdesk.functions.text import contains_keyword, not_identical_reason
 from reviewdesk.policy import CHANNEL_LINK_PREFIXES, DEFAULT_POLICY, QUESTION_LINK_PREFIX, QueuePolicy
 
@@ -53,7 +52,7 @@ def answered_rows(
 
 def _with_reviews(df: DataFrame, reviews: DataFrame, users: DataFrame) -> DataFrame:
     recs = reviews.select("question_uuid", "assessor_status", "author_uuid")
-    accounts = broadcast_if_small(users.select(F.col("uuid").alias("author_uuid"), F.col("name").alias("reviewer")))
+    accounts = users.select(F.col("uuid").alias("author_uuid"), F.col("name").alias("reviewer"))
     return df.join(recs, "question_uuid", "left").join(accounts, "author_uuid", "left")
 
 

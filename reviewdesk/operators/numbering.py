@@ -16,10 +16,6 @@ range-partitioned sort instead:
    earlier slices;
 4. joining it back gives ``num = position - first + 1 + earlier rows``.
 
-When a probe proves that no group holds more than ``window_limit`` rows,
-the cheaper ``row_number`` window is used instead: a task then never holds
-more than that bound.  The probe is one grouped count, combined map-side.
-
 The order must be total within a group (end it with unique columns) for the
 numbers to be reproducible.
 """
@@ -31,45 +27,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest group the plain window may number in one task.
-WINDOW_LIMIT = 1_000_000
-
 from reviewdesk.functions.lineage import materialize
 
 _SLICE_BITS = 33
 _POS_MASK = (1 << _SLICE_BITS) - 1
 
 
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    if not group_cols:
-        return df.count()
-    top = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
 def number_rows(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
     name: str = "num",
-    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in ``order`` (NULL groups included)."""
     group_cols = list(group_cols)
-    if window_limit and largest_group(df, group_cols) <= window_limit:
-        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    return distributed_number_rows(df, group_cols, order, name)
-
-
-def distributed_number_rows(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    name: str = "num",
-) -> DataFrame:
-    """The range-partitioned numbering, for groups of any size."""
-    group_cols = list(group_cols)
     sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     tagged = materialize(
         df.repartitionByRange(*sort_keys)

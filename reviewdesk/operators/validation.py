@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.sizing import broadcast_if_small
 from reviewdesk.operators.numbering import number_rows
 from reviewdesk.policy import NO_ATTEMPT
 
@@ -43,7 +42,7 @@ def status_log_validation(statuses: DataFrame, questions: DataFrame, users: Data
     cols = ["question_uuid", "assignee", "assignee_role", "status", "status_reason", "created_at"]
     rows = _copy_numbers(statuses.select(*cols), cols)
     known_q = _marker(questions.withColumnRenamed("uuid", "question_uuid"), "question_uuid", "_known_q")
-    accounts = broadcast_if_small(
+    accounts = (
         users.select(
             F.col("name").alias("_name"),
             F.col("created_at").alias("_from"),
@@ -102,7 +101,7 @@ def review_record_validation(reviews: DataFrame, questions: DataFrame, users: Da
     cols = ["question_uuid", "assessor_status", "author_uuid"]
     rows = _copy_numbers(reviews.select(*cols), cols)
     known_q = _marker(questions.withColumnRenamed("uuid", "question_uuid"), "question_uuid", "_known_q")
-    known_u = broadcast_if_small(_marker(users.withColumnRenamed("uuid", "author_uuid"), "author_uuid", "_known_u"))
+    known_u = _marker(users.withColumnRenamed("uuid", "author_uuid"), "author_uuid", "_known_u")
     labeled = rows.join(known_q, "question_uuid", "left").join(known_u, "author_uuid", "left")
     problem = first_problem(
         [
@@ -118,7 +117,7 @@ def review_record_validation(reviews: DataFrame, questions: DataFrame, users: Da
 
 def staff_account_gaps(statuses: DataFrame, users: DataFrame) -> DataFrame:
     """Worker names without an account, or with rows outside every account lifetime."""
-    accounts = broadcast_if_small(
+    accounts = (
         users.select(
             F.col("name").alias("_name"),
             F.col("created_at").alias("_from"),

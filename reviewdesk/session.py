@@ -18,7 +18,9 @@ from pyspark.sql import SparkSession
 
 
 def pin_utc(spark: SparkSession) -> None:
+    """Work in UTC, and read JSON objects that repeat a member name (the last one counts)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -57,6 +59,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "reviewdesk", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
@@ -71,8 +79,10 @@ def build_session(master: str = "local[*]", app: str = "reviewdesk", **conf: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.shuffle.partitions", os.environ.get("REVIEWDESK_SHUFFLE_PARTITIONS", "8"))
     )
+    if master.startswith("local"):
+        # One process has few cores; a cluster keeps its own setting.
+        builder = builder.config("spark.sql.shuffle.partitions", os.environ.get("REVIEWDESK_SHUFFLE_PARTITIONS", "8"))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()

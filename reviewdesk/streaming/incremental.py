@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewdesk.session import path_exists
+
 
 def stream_path(path: str) -> str:
     """A path for the file stream source that works for a folder or a single file."""
@@ -40,6 +42,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; empty if no batch has written to it yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ from reviewdesk.functions.days import work_day
 from reviewdesk.operators.feedback import counted_negative, known_attempts
 from reviewdesk.policy import DEFAULT_POLICY, QueuePolicy
 from reviewdesk.sources.schemas import FEEDBACK, QUESTION_STATUS
-from reviewdesk.streaming.incremental import IncrementalTable, overwrite_partitions, stream_path
+from reviewdesk.streaming.incremental import IncrementalTable, overwrite_partitions, stream_path, read_partitioned
 
 S, L, D, TS = T.StringType(), T.LongType(), T.DateType(), T.TimestampNTZType()
 
@@ -187,7 +187,7 @@ def latest_complaints_result(spark, root: str) -> DataFrame:
 
 def complaint_alerts(spark, root: str) -> DataFrame:
     schema = T.StructType([_field("uuid", S), _field("created_at", TS), _field("batch", L)])
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/alerts")
+    return read_partitioned(spark, f"{root.rstrip('/')}/alerts", schema)
 
 
 # Question state ------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from helpers import duck
 from reviewdesk.operators import approx, arrival, models
+from reviewdesk.operators.forecast import daily_answer_volume_forecast
 from reviewdesk.operators.numbering import number_rows
 from reviewdesk.plans import jobs
 from reviewdesk.plans.queue import ReviewQueue
@@ -27,10 +28,7 @@ def test_numbering_matches_brute_force_with_a_hot_group(spark):
     rows += [(None, 1, "n1"), (None, None, "n2")]
     df = spark.createDataFrame(rows, "g string, p int, id string").repartition(7)
     order = [F.col("p").desc_nulls_first(), F.col("id").asc()]
-    # window_limit=0 forces the range-partitioned path; 10**6 takes the checked window.
-    got = {r.id: r.num for r in number_rows(df, ["g"], order, window_limit=0).collect()}
-    small = {r.id: r.num for r in number_rows(df, ["g"], order).collect()}
-    assert small == got
+    got = {r.id: r.num for r in number_rows(df, ["g"], order).collect()}
     expected = {}
     groups = {}
     for g, p, i in rows:
@@ -145,25 +143,71 @@ def _split_source(spark, folder, name, parts):
     return flat
 
 
+def _feed(source, target, files):
+    """Let some more files arrive in the folder that a stream watches."""
+    os.makedirs(target, exist_ok=True)
+    for name in files:
+        shutil.copy(os.path.join(source, name), os.path.join(target, name))
+
+
 def test_worker_day_counts_survive_a_restart(spark, sf001, scratch):
     source = _split_source(spark, sf001, "cms_question_status", 6)
-    root = os.path.join(scratch, "counts")
-    # Two files, stop, then the rest from the checkpoint; batch 1 is replayed on purpose.
-    q = streams.run_worker_day_counts(spark, source, root, max_files=1, available_now=False)
-    q.processAllAvailable()
-    q.stop()
-    streams.run_worker_day_counts(spark, source, root, max_files=2)
-    got = sorted(tuple(r) for r in streams.worker_day_counts_result(spark, root).collect())
+    root, watched, files = os.path.join(scratch, "counts"), os.path.join(scratch, "in"), sorted(os.listdir(source))
+    _feed(source, watched, files[:2])
+    streams.run_worker_day_counts(spark, watched, root, max_files=1)
+    first = spark.read.parquet(os.path.join(watched, files[1]))
+    # The batch that ran last is applied again, as after a stop between its write and its commit.
+    streams.worker_day_counts_table(root).apply_batch(first, 1)
+    _feed(source, watched, files[2:])
+    streams.run_worker_day_counts(spark, watched, root, max_files=2)
     con = duck(sf001)
-    expected = sorted(
-        con.sql(
-            "SELECT assignee, CAST(created_at + INTERVAL 3 HOUR AS DATE), status, count(*), count(DISTINCT question_uuid) "
-            "FROM cms_question_status GROUP BY 1, 2, 3"
-        ).fetchall(),
-        key=lambda r: tuple((x is None, x) for x in r),
+    expected = con.sql(
+        "SELECT assignee, CAST(created_at + INTERVAL 3 HOUR AS DATE), status, count(*), count(DISTINCT question_uuid) "
+        "FROM cms_question_status GROUP BY 1, 2, 3"
+    ).fetchall()
+    key = lambda r: tuple((x is None, x) for x in r)
+    got = [tuple(r) for r in streams.worker_day_counts_result(spark, root).collect()]
+    assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_streams_start_on_empty_and_quiet_input(spark, sf001, scratch):
+    t = load_tables(spark, sf001)
+    status, ratings = os.path.join(scratch, "status"), os.path.join(scratch, "ratings")
+    t.statuses.limit(0).coalesce(1).write.parquet(status)
+    t.feedback.filter("score > 0").limit(5).coalesce(1).write.parquet(ratings)
+    root = lambda name: os.path.join(scratch, name)
+    streams.run_worker_day_counts(spark, status, root("days"))
+    assert streams.worker_day_counts_result(spark, root("days")).count() == 0
+    streams.run_hourly_status_volume(spark, status, root("hours"))
+    assert streams.hourly_status_volume_result(spark, root("hours")).count() == 0
+    streams.run_question_state(spark, status, root("state"))
+    states = streams.question_state_result(spark, root("state"), t.questions)
+    assert states.count() == t.questions.count()
+    streams.run_negative_feedback_alerts(spark, ratings, t.questions, root("alerts"))
+    assert streams.complaint_alerts(spark, root("alerts")).count() == 0
+    t.feedback.filter("score = 0").coalesce(1).write.mode("append").parquet(ratings)
+    streams.run_negative_feedback_alerts(spark, ratings, t.questions, root("alerts"))
+    latest = streams.latest_complaints_result(spark, root("alerts")).count()
+    assert streams.complaint_alerts(spark, root("alerts")).count() == latest > 0
+
+
+def test_distinct_users_of_small_days(spark):
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(days=d), f"user {d} {u}") for d in range(1000) for u in range(2 + d % 18)]
+    questions = spark.createDataFrame(rows, "created_at timestamp_ntz, user_id_external string")
+    got = approx.approx_daily_distinct_end_users(questions).collect()
+    assert len(got) == 1000 and all(abs(r.end_users - r.questions) <= 0.05 * r.questions for r in got)
+
+
+def test_forecast_does_not_learn_from_the_running_day(spark):
+    start = dt.datetime(2024, 1, 1, 8)
+    rows = [(f"q{d} {i}", start + dt.timedelta(days=d)) for d in range(35) for i in range(10)] + [("last", start + dt.timedelta(days=35))]
+    statuses = spark.createDataFrame(rows, "question_uuid string, created_at timestamp_ntz").selectExpr(
+        "question_uuid", "'w' assignee", "'methodist' assignee_role", "'answered' status", "CAST(NULL AS STRING) status_reason", "created_at"
     )
-    got = sorted(got, key=lambda r: tuple((x is None, x) for x in r))
-    assert got == expected
+    out = {r.day: r for r in daily_answer_volume_forecast(statuses, horizon=3).collect()}
+    running = dt.date(2024, 2, 5)
+    assert [out[running + dt.timedelta(days=i)].forecast for i in range(3)] == pytest.approx([10, 10, 10])
+    assert out[running - dt.timedelta(days=1)].answered == 10
 
 
 def test_question_state_is_order_insensitive(spark, sf001, scratch):

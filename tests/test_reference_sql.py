@@ -13,8 +13,7 @@ from reviewdesk.plans import jobs
 
 from helpers import duck, rows_of, same_bag, sql_rows
 
-HELPER_SQL = {"trailing_error_rate_exact"}
-NAMES = [n for n in sqlref.available() if n not in HELPER_SQL]
+NAMES = sqlref.available()
 # Queries whose result is legitimately empty on the sf0.01 tables.
 EMPTY_AT_SF001 = {"cross_attempt_feedback"}
 FOLDERS = ["sf0.01", "odd"]

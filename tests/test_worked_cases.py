@@ -80,6 +80,39 @@ def test_newcomer_quota_and_lane(spark):
     assert lane == [("q3", 1), ("q4", 2), ("q5", 3)]
 
 
+def test_failed_and_canceled_work_is_all_due(spark):
+    users = frame(spark, "cms_user", [("u1", "w1", "methodist", T(2023, 1, 1), None)])
+    day = D(2024, 3, 3)
+    statuses = frame(
+        spark,
+        "cms_question_status",
+        [_status("f1", "w1", day, "failed"), _status("f2", "w1", day, "failed"), _status("f3", "w1", day, "failed", "operator"),
+         _status("c1", "w1", day, "canceled"), _status("c2", "w1", day, "canceled")],
+    )
+    questions = frame(spark, "cms_question", [_question(q, p) for q, p in [("f1", 1), ("f2", 5), ("f3", 9), ("c1", 2), ("c2", 3)]])
+    reviews = frame(spark, "cms_question_assessor_status", [("c1", "edited", "u9")])
+    t = tables_from_frames(spark, questions=questions, statuses=statuses, reviews=reviews, users=users)
+    rq = ReviewQueue(t, QueuePolicy())
+    quota = lambda df: [(r.assessed, r.percent_assessed, r.need_check) for r in df.collect()]
+    assert quota(rq.failed_quota) == [(0, 0.0, 2)]
+    assert quota(rq.canceled_quota) == [(1, 50.0, 2)]
+    lane = lambda name: [(r.uuid, r.num, r.priority) for r in rq.lane(name).orderBy("num").collect()]
+    assert lane("failed") == [("f2", 1, day), ("f1", 2, day)]
+    assert lane("canceled") == [("c2", 1, day)]
+
+
+def test_regular_coverage_counts_questions_once(spark):
+    users = frame(spark, "cms_user", [("u1", "w1", "methodist", T(2023, 1, 1), None)])
+    old = [_status(f"old{i}", "w1", D(2024, 1, 1 + i)) for i in range(3)]
+    today = [_status("q1", "w1", D(2024, 1, 9)), _status("q1", "w1", D(2024, 1, 9), role="operator"), _status("q2", "w1", D(2024, 1, 9))]
+    statuses = frame(spark, "cms_question_status", old + today)
+    questions = frame(spark, "cms_question", [_question("q1"), _question("q2")] + [_question(f"old{i}") for i in range(3)])
+    reviews = frame(spark, "cms_question_assessor_status", [("q2", "checked", "u9"), ("q2", "edited", "u8")])
+    t = tables_from_frames(spark, questions=questions, statuses=statuses, reviews=reviews, users=users)
+    rows = ReviewQueue(t, QueuePolicy(answered_since=D(2024, 1, 1))).regular_coverage.collect()
+    assert [(r.day, r.total_solved, r.assessed, r.percent_assessed) for r in rows] == [(D(2024, 1, 9), 2, 1, 50.0)]
+
+
 def test_trailing_history_example(spark):
     rows = [
         (4, "q1", 0, 0), (5, "q2", 90, 80), (19, "q2", 90, 80), (19, "q3", 60, None), (19, "q4", None, 10), (20, "q5", 0, 0),
@@ -154,10 +187,11 @@ def test_feedback_groups_by_rated_question(spark):
 def test_message_elements(spark):
     # Message histories made up for the test, including broken JSON.
     rows = [("q1", '[{"text":"A"},7,{"x":1}]'), ("q2", "[]"), ("q3", None), ("q4", '{"text":"A"}'),
-            ("q5", '[{"text":"a"'), ("q6", '[{"text":"B"}] x')]
+            ("q5", '[{"text":"a"'), ("q6", '[{"text":"B"}] x'), ("q7", ' [{"text":"C"}]\n'), ("q8", '\t[{"text":"D"}]\t'),
+            ("q9", '[{"text":"E"}] [2]'), ("r1", '[1],[2]'), ("r2", '[{"text":"F","text":"G"}]'), ("r3", '[3]}'), ("r4", "[4]]")]
     q = spark.createDataFrame(rows, "uuid string, messages string")
     notes = sorted((r.uuid, r.pos, r.note) for r in messages.message_notes(q).collect())
-    assert notes == [("q1", 0, "a"), ("q1", 1, None), ("q1", 2, None)]
+    assert notes == [("q1", 0, "a"), ("q1", 1, None), ("q1", 2, None), ("q7", 0, "c"), ("q8", 0, "d"), ("r2", 0, "g")]
 
 
 def test_same_instant_keeps_smallest_question(spark):
