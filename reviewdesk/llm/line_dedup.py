@@ -51,7 +51,7 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
             start, size = _segment(length - less, k, edits)
             for shift in range(max(-k, less - edits + k), min(k, less + edits - k) + 1):
                 keys.append(F.xxhash64(length - less, F.lit(k), F.substring(line, start + shift + 1, size)))
-    return F.array_distinct(F.array(*keys))
+    return F.array(*keys)
 
 
 def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -60,7 +60,7 @@ def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     buckets = lines.select("id", "n", F.explode(segment_keys(F.col("line"), F.col("n"), edits)).alias("bucket"))
     shared = shared_buckets(buckets)
     # Few segments are shared: the others needn't be shuffled again.
-    members = with_possible(buckets, "bucket", shared.select("bucket")).filter("possible")
+    members = with_possible(buckets, "bucket", shared).filter("possible")
     members = materialize(members.join(shared, "bucket", "left_semi").select("bucket", "id", "n").distinct(), "line-members")
     wanted = materialize(members.select("id").distinct(), "line-wanted")
     texts = with_possible(lines.select("id", "line"), "id", wanted).filter("possible").select("id", "line")
@@ -70,7 +70,7 @@ def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         return both.filter(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
 
-    return link_members(members, shared, F.abs(F.col("n") - F.col("other_n")) <= edits, similar)
+    return link_members(members, F.abs(F.col("n") - F.col("other_n")) <= edits, similar)
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:

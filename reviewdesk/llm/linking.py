@@ -5,7 +5,7 @@ members don't all meet:
 
 1. Each member is compared with the bucket's least one.  That links most groups of near copies.
 2. Where members are still apart, two of them, drawn anew each time, are compared with all that they aren't
-   connected with, as long as that finds new links.  In a group whose members are alike more often than not,
+   connected with, as long as many of these pairs are links.  In a group whose members are alike more often than not,
    what is apart shrinks by more than half each time.
 3. At last, whoever is still apart is compared with all members of the other components.
 
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.operators.graph import components
 
+#: Share of links among the pairs of a turn that makes another turn worth it.
+WORTH_ANOTHER = 0.05
+
 
 def _least() -> Column:
     """An aggregate: the least member, as (other, other_n)."""
@@ -37,9 +40,15 @@ def _met(members: DataFrame, others: DataFrame, apart: Column, near: Column) ->
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """(bucket, other, other_n): the least member of each bucket in ``buckets`` (bucket, id, n) that has several."""
-    found = buckets.groupBy("bucket").agg(_least(), F.max("id").alias("last")).filter("least.other < last")
-    return materialize(found.select("bucket", "least.*"), "linking-shared")
+    """(bucket): those of ``buckets`` (bucket, id) that hold several ids.  Plain numbers are summed up, without sorting."""
+    several = buckets.groupBy("bucket").agg(F.min("id").alias("x"), F.max("id").alias("y")).filter("x < y")
+    return materialize(several.select("bucket"), "linking-shared")
+
+
+def met_with_least(members: DataFrame, near: Column) -> DataFrame:
+    """Pairs (a, b) of each of ``members`` (bucket, id, n) with the least one of its bucket."""
+    first = materialize(members.groupBy("bucket").agg(_least()).select("bucket", "least.*"), "linking-least")
+    return _met(members, first, F.lit(True), near)
 
 
 def dealt_in_blocks(rows: DataFrame, by: list[str], key: str, size: int) -> DataFrame:
@@ -57,15 +66,13 @@ def dealt_in_blocks(rows: DataFrame, by: list[str], key: str, size: int) -> Data
     return dealt.select("*", "place.*").drop("place", "parts")
 
 
-def link_members(
-    members: DataFrame, shared: DataFrame, near: Column, similar: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def link_members(members: DataFrame, near: Column, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of all ids that have links; component is the least id of those connected.
 
-    ``members`` (bucket, id, n) belong to the buckets of ``shared``, ``near`` tells from the sizes n and other_n
-    whether two can be alike, and ``similar`` keeps those of the pairs (a, b) that are.
+    ``members`` has (bucket, id, n), ``near`` tells from the sizes n and other_n whether two can be alike, and
+    ``similar`` keeps those of the pairs (a, b) that are.
     """
-    tested = materialize(_met(members, shared, F.lit(True), near), "linking-pairs")
+    tested = materialize(met_with_least(members, near), "linking-pairs")
     links = materialize(similar(tested), "linking-links")
     for turn in count():
         found = materialize(components(links, "a", "b"), "linking-components")
@@ -80,10 +87,10 @@ def link_members(
         pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"), "linking-pairs")
         new = materialize(similar(pairs), "linking-links")
         tested = tested.unionByName(pairs)
-        if new.isEmpty():
-            break
         links = links.unionByName(new)
+        if new.count() <= WORTH_ANOTHER * pairs.count():
+            break
     others = apart.select("bucket", F.col("component").alias("of"), F.col("id").alias("other"), F.col("n").alias("other_n"))
     rest = _met(apart, others, F.col("component") < F.col("of"), near).join(tested, ["a", "b"], "left_anti")
     new = materialize(similar(materialize(rest, "linking-pairs")), "linking-links")
-    return found if new.isEmpty() else components(links.unionByName(new), "a", "b")
+    return components(links.unionByName(new), "a", "b")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.corpus import table
-from reviewdesk.llm.linking import dealt_in_blocks, shared_buckets
+from reviewdesk.llm.linking import dealt_in_blocks, met_with_least, shared_buckets
 from reviewdesk.llm.shingles import mix, odd_numbers, shingle_sets
 from reviewdesk.operators.graph import components
 
@@ -125,16 +125,14 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, component) of the classes that have links; ``classes`` has (id, n, bands), an id standing for its class."""
     banded = classes.select("id", "n", F.posexplode("bands").alias("place", "value"))
     buckets = materialize(banded.select(F.xxhash64("place", "value").alias("bucket"), "id", "n"), "near-buckets")
-    shared = shared_buckets(buckets)
-    members = materialize(buckets.join(shared, "bucket", "left_semi"), "near-members")
+    members = materialize(buckets.join(shared_buckets(buckets), "bucket", "left_semi"), "near-members")
 
     wanted = members.select("id").distinct()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     texts = texts.join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
     sets = materialize(texts.mapInArrow(_sets, "id long, shingles array<long>"), "near-sets")
     near = 100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n")
-    met = members.join(shared, "bucket").filter((F.col("id") != F.col("other")) & near)
-    links = materialize(_similar(met.select(F.col("other").alias("a"), F.col("id").alias("b")).distinct(), sets), "near-links")
+    links = materialize(_similar(met_with_least(members, near), sets), "near-links")
 
     found = materialize(components(links, "a", "b"), "near-components")
     placed = materialize(members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "near-placed")

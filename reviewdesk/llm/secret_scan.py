@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.corpus import table, whole_text
-from reviewdesk.session import fresh_work_path
+from reviewdesk.session import fresh_work_path, path_exists
 
 
 @dataclass(frozen=True)
@@ -121,9 +121,7 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     """
     spark = docs.sparkSession
     blobs = materialize(docs.select("doc_id", content_address(whole_text()).alias("blob")), "blobs")
-    folder = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    exists = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-    past = spark.read.parquet(ledger) if exists else None
+    past = spark.read.parquet(ledger) if path_exists(spark, ledger) else None
     scan_unseen(docs, blobs, past, rules).write.mode("append").parquet(ledger)
 
     places = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (_named(r), i)])
