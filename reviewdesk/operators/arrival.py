@@ -1,65 +1,52 @@
-"""Late status rows: changes that arrived long after they happened.
+"""Status changes that arrived long after they happened.
 
-The log is stored in arrival order, so the arrival position of a row is its
-file and its row index inside the file (Spark's ``_metadata`` columns of a
-Parquet scan).  A row's lateness is how far its own time lies behind the
-latest time that had already arrived before it - the gap a streaming
-watermark must tolerate to still count it.
+For each late row the report tells how long it was under way, and how far its time lies behind the latest
+time that had been received before it: the gap that a streaming watermark must tolerate to
+still count it.
 
-The running maximum over arrival order is computed in fixed blocks of arrival
-positions: a window inside each block (bounded size) plus the maximum of all
-earlier blocks, taken over one row per block.  No task ever holds more than a
-block of rows.
+The latest time so far is a running maximum over all rows in order of receipt.  It is taken in three
+steps, over the instants of a minute, the minutes of an hour and the hours of the log, so that a task
+holds one minute's instants, 60 minutes or one row for each hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import ntz_micros
-from reviewdesk.sources.schemas import QUESTION_STATUS
-from reviewdesk.sources.tables import table_path
+from reviewdesk.functions.lineage import materialize
 
-BLOCK_ROWS = 65_536
 
-
-def status_rows_in_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The status log with (arrival_file, arrival_row) from the Parquet scan."""
-    df = spark.read.schema(QUESTION_STATUS).parquet(table_path(folder, "cms_question_status"))
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias("arrival_file"),
-        F.col("_metadata.row_index").alias("arrival_row"),
-        F.col("_metadata.file_modification_time").alias("_file_time"),
-    )
+def _before(value: str, order: str, *within: str) -> Column:
+    """The greatest ``value`` of earlier rows."""
+    rows = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max(value).over(rows)
 
 
-def late_status_rows(arrivals: DataFrame, min_lateness_minutes: int = 60) -> DataFrame:
-    """Rows whose time is more than ``min_lateness_minutes`` behind what had already arrived."""
-    rows = arrivals.withColumn("_us", ntz_micros("created_at")).withColumn(
-        "_block", F.floor(F.col("arrival_row") / F.lit(BLOCK_ROWS))
-    )
-    blocks = rows.groupBy("_file_time", "arrival_file", "_block").agg(F.max("_us").alias("_block_max"))
-    earlier = Window.orderBy("_file_time", "arrival_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(earlier)).drop("_block_max")
-    within = Window.partitionBy("_file_time", "arrival_file", "_block").orderBy("arrival_row").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = rows.withColumn("_before_row", F.max("_us").over(within)).join(
-        blocks, ["_file_time", "arrival_file", "_block"], "left"
+def latest_before(arrivals: DataFrame) -> DataFrame:
+    """(received_at, seen): for each instant of receipt the greatest created_at received strictly earlier."""
+    instants = arrivals.groupBy("received_at").agg(F.max("created_at").alias("latest"))
+    instants = materialize(
+        instants.select("*", F.date_trunc("hour", "received_at").alias("hour"), F.date_trunc("minute", "received_at").alias("minute")),
+        "arrival-instants",
     )
-    seen = F.greatest("_before_row", "_before_block")
-    lateness = (seen - F.col("_us")) / F.lit(60_000_000.0)
-    return rows.withColumn("lateness_minutes", lateness).filter(
-        F.col("lateness_minutes") > F.lit(float(min_lateness_minutes))
-    ).select(
-        "question_uuid",
-        "assignee",
-        "status",
-        "created_at",
-        F.timestamp_micros(seen).cast("timestamp_ntz").alias("latest_seen_at"),
-        "lateness_minutes",
-        "arrival_file",
-        "arrival_row",
+    minutes = instants.groupBy("hour", "minute").agg(F.max("latest").alias("latest"))
+    hours = minutes.groupBy("hour").agg(F.max("latest").alias("latest"))
+    hours = hours.select("hour", _before("latest", "hour").alias("before_hour"))
+    minutes = minutes.select("hour", "minute", _before("latest", "minute", "hour").alias("before_minute"))
+    before = instants.withColumn("before", _before("latest", "received_at", "hour", "minute"))
+    joined = before.join(minutes, ["hour", "minute"]).join(hours, "hour")
+    return joined.select("received_at", F.greatest("before", "before_minute", "before_hour").alias("seen"))
+
+
+def late_status_rows(arrivals: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Rows received more than ``threshold_seconds`` after they happened, with their delay and how far they lay behind."""
+    known = arrivals.filter(F.col("created_at").isNotNull() & F.col("received_at").isNotNull())
+    seconds = lambda later, earlier: (ntz_micros(later) - ntz_micros(earlier)) / F.lit(1e6)
+    late = known.filter(seconds("received_at", "created_at") > threshold_seconds)
+    return late.join(latest_before(known), "received_at").select(
+        *arrivals.columns,
+        seconds("received_at", "created_at").alias("delay_seconds"),
+        seconds("seen", "created_at").alias("behind_seconds"),
     )

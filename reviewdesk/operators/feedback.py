@@ -49,6 +49,28 @@ def latest_negative_feedback(
     )
 
 
+def complaint_response_time(
+    feedback: DataFrame, questions: DataFrame, reviews: DataFrame, since=DEFAULT_POLICY.feedback_since, policy=DEFAULT_POLICY
+) -> DataFrame:
+    """Per question with a complaint, how long it took from the earliest one to the next finished review.
+
+    ``reviews`` are review records with their time; ``reviewed_before`` tells questions that had a review already.
+    """
+    complaints = (
+        counted_negative_ratings(feedback, questions, since, policy)
+        .groupBy(F.col("cms_question_uuid").alias("uuid"))
+        .agg(F.min("created_at").alias("complained_at"))
+    )
+    done = reviews.filter("assessor_status IS NOT NULL AND created_at IS NOT NULL")
+    at, complained = F.col("reviewed"), F.col("complained_at")
+    rows = complaints.join(done.select(F.col("question_uuid").alias("uuid"), F.col("created_at").alias("reviewed")), "uuid", "left")
+    found = rows.groupBy("uuid", "complained_at").agg(
+        F.min(F.when(at >= complained, at)).alias("reviewed_at"), F.coalesce(F.bool_or(at < complained), F.lit(False)).alias("reviewed_before")
+    )
+    hours = (ntz_micros("reviewed_at") - ntz_micros("complained_at")) / F.lit(3.6e9)
+    return found.select("uuid", "complained_at", "reviewed_at", hours.alias("response_hours"), "reviewed_before")
+
+
 def question_feedback_flags(feedback: DataFrame) -> DataFrame:
     """Per rated question id: has a scored rating, has a negative one, negative row count."""
     return (

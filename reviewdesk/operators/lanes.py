@@ -130,3 +130,17 @@ def order_queue(rows: DataFrame) -> DataFrame:
 def merge_lanes(*lanes: DataFrame) -> DataFrame:
     """Concatenate lanes (no de-duplication) in queue order."""
     return order_queue(union_lanes(*lanes))
+
+
+def queue_changes(current: DataFrame, previous: DataFrame, covered: DataFrame) -> DataFrame:
+    """Entries (assignee, uuid, priority) that only one of two queues has: 'appeared' or 'disappeared'.
+
+    ``covered`` (uuid) has the questions that need no review now: it tells reviewed work from entries that left for other reasons.
+    """
+    entry = ["assignee", "uuid", "priority"]
+    both = current.select(*entry, F.lit(1).alias("now")).unionByName(previous.select(*entry, F.lit(-1).alias("now")))
+    sides = both.groupBy(*entry).agg(F.min("now").alias("least"), F.max("now").alias("most")).filter("least = most")
+    known = covered.select("uuid").distinct().withColumn("covered", F.lit(True))
+    return sides.join(known, "uuid", "left").select(
+        *entry, F.when(F.col("most") == 1, "appeared").otherwise("disappeared").alias("change"), F.coalesce("covered", F.lit(False)).alias("covered")
+    )

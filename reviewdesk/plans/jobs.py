@@ -9,8 +9,6 @@ table).
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +31,12 @@ from reviewdesk.sources.tables import table_path
 from reviewdesk.streaming import jobs as streams
 from reviewdesk.plans import history, sinks
 from reviewdesk.plans.queue import ReviewQueue
-from reviewdesk.session import work_path
-from reviewdesk.sources.tables import load_tables
+from reviewdesk.sources.tables import load_tables, read_table
 
 
-def default_output(spark: SparkSession, name: str, folder: str) -> str:
-    """Output path of a job run on ``folder``: reruns on the same tables replace it."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, name, key)
+def default_output(spark: SparkSession, name: str) -> str:
+    """A folder of its own for each run, so that results of earlier runs stay readable."""
+    return fresh_work_path(spark, name)
 
 
 def _queue(spark: SparkSession, folder: str, freeze: bool = False) -> ReviewQueue:
@@ -164,11 +160,23 @@ def popular_lane(spark, folder):
 def review_queue(spark, folder, output: str | None = None):
     """Build the queue, replace the table at ``output`` with it and return it in order."""
     queue = _queue(spark, folder, freeze=True).queue
-    path = output or default_output(spark, "review_queue", folder)
+    path = output or default_output(spark, "review_queue")
     sinks.write_table(queue, path)
     return lanes.order_queue(spark.read.schema(queue.schema).parquet(path))
 
 
+def review_queue_changes(spark, folder, output: str | None = None):
+    """What changed since the stored previous queue; the current one is kept at ``output`` for the next comparison."""
+    current = review_queue(spark, folder, output)
+    previous = read_table(spark, folder, "review_queue_previous")
+    return lanes.queue_changes(current, previous, _queue(spark, folder).covered.withColumnRenamed("question_uuid", "uuid"))
+
+
+def complaint_response_time(spark, folder):
+    t = load_tables(spark, folder)
+    return feedback_ops.complaint_response_time(t.feedback, t.questions, read_table(spark, folder, "cms_review_event"))
+
+
 # Messages -------------------------------------------------------------------
 def answered_with_reviewer(spark, folder, start=None, end=None):
     t = load_tables(spark, folder)
@@ -188,7 +196,7 @@ def message_keyword_report(spark, folder, start=None, end=None, keyword="many",
     """Build the pay-check export, write it as a file set and return it."""
     t = load_tables(spark, folder)
     report = messages.message_keyword_report(t.statuses, t.questions, t.reviews, t.users, start, end, keyword)
-    return sinks.write_and_read(report, output or default_output(spark, "message_keyword_report", folder))
+    return sinks.write_and_read(report, output or default_output(spark, "message_keyword_report"))
 
 
 def multi_task_answer_counts(spark, folder, start=None, end=None, keyword="many"):
@@ -229,7 +237,7 @@ def user_task_history(spark, folder, user: str | None = None):
 def user_history_export(spark, folder, output: str | None = None):
     """Write every user's history as one folder per user and return the written rows."""
     t = load_tables(spark, folder)
-    path = output or default_output(spark, "user_history_export", folder)
+    path = output or default_output(spark, "user_history_export")
     history.write_user_history_export(history.all_user_histories(t.questions, t.feedback), path)
     return history.read_user_history_export(spark, path)
 
@@ -469,7 +477,7 @@ def daily_answer_volume_forecast(spark, folder):
 
 def late_status_rows(spark, folder):
     load_tables(spark, folder)
-    return arrival.late_status_rows(arrival.status_rows_in_arrival_order(spark, folder))
+    return arrival.late_status_rows(read_table(spark, folder, "cms_status_arrival"))
 
 
 # Streams -----------------------------------------------------------------------

@@ -75,6 +75,18 @@ USER = T.StructType(
     ]
 )
 
+STATUS_ARRIVAL = T.StructType([*QUESTION_STATUS.fields, T.StructField("received_at", T.TimestampNTZType())])
+
+REVIEW_EVENT = T.StructType([*ASSESSOR_STATUS.fields, T.StructField("created_at", T.TimestampNTZType())])
+
+QUEUE_ENTRY = T.StructType(
+    [
+        T.StructField("assignee", T.StringType()),
+        T.StructField("uuid", T.StringType()),
+        T.StructField("priority", T.DateType()),
+    ]
+)
+
 # Table name -> schema, for the loader and for tests that build inputs.
 SCHEMAS = {
     "cms_question": QUESTION,
@@ -83,4 +95,7 @@ SCHEMAS = {
     "cms_job_duplicate": JOB_DUPLICATE,
     "cms_feedback": FEEDBACK,
     "cms_user": USER,
+    "cms_status_arrival": STATUS_ARRIVAL,
+    "cms_review_event": REVIEW_EVENT,
+    "review_queue_previous": QUEUE_ENTRY,
 }

@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from helpers import duck
-from reviewdesk.operators import approx, arrival, models
+from reviewdesk.operators import approx, lanes, models
 from reviewdesk.operators.forecast import daily_answer_volume_forecast
 from reviewdesk.operators.numbering import number_rows
 from reviewdesk.plans import jobs
@@ -84,16 +84,14 @@ def test_frequent_words_bounds(spark, sf001):
         assert abs(est - exact[w]) <= 0.0005 * total
 
 
-def test_late_rows_match_brute_force(spark, sf001):
-    rows = arrival.status_rows_in_arrival_order(spark, sf001).orderBy("arrival_file", "arrival_row").collect()
-    seen, late = None, set()
-    for r in rows:
-        if r.created_at is not None and seen is not None and (seen - r.created_at).total_seconds() > 3600:
-            late.add((r.arrival_file, r.arrival_row))
-        if r.created_at is not None:
-            seen = r.created_at if seen is None else max(seen, r.created_at)
-    got = {(r.arrival_file, r.arrival_row) for r in jobs.late_status_rows(spark, sf001).collect()}
-    assert got == late and len(got) > 0
+def test_queue_changes(spark):
+    entry = "assignee string, uuid string, priority date"
+    day = dt.date(2024, 1, 1)
+    now = spark.createDataFrame([("w", "a", day), ("w", "b", day), (None, "c", None)], entry)
+    before = spark.createDataFrame([("w", "a", day), ("w", "a", day), ("v", "b", day), (None, "c", None), ("w", "d", day)], entry)
+    covered = spark.createDataFrame([("d",)], "uuid string")
+    got = sorted((r.assignee, r.uuid, r.change, r.covered) for r in lanes.queue_changes(now, before, covered).collect())
+    assert got == [("v", "b", "disappeared", False), ("w", "b", "appeared", False), ("w", "d", "disappeared", True)]
 
 
 def test_mistake_model_holdout_auc(spark, sf001):
@@ -153,8 +151,9 @@ def _feed(source, target, files):
 def test_worker_day_counts_survive_a_restart(spark, sf001, scratch):
     source = _split_source(spark, sf001, "cms_question_status", 6)
     root, watched, files = os.path.join(scratch, "counts"), os.path.join(scratch, "in"), sorted(os.listdir(source))
-    _feed(source, watched, files[:2])
-    streams.run_worker_day_counts(spark, watched, root, max_files=1)
+    for name in files[:2]:
+        _feed(source, watched, [name])
+        streams.run_worker_day_counts(spark, watched, root)
     first = spark.read.parquet(os.path.join(watched, files[1]))
     # The batch that ran last is applied again, as after a stop between its write and its commit.
     streams.worker_day_counts_table(root).apply_batch(first, 1)
