@@ -7,8 +7,6 @@ meet ``cms_question``, so the large join carries one row per task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,17 +65,6 @@ def newcomer_days(tenure: DataFrame) -> DataFrame:
     return tenure.filter(F.col("newcomer")).select("assignee", "day")
 
 
-def _answered_rows(
-    statuses: DataFrame, roles: list[str], since: dt.date | None, policy: QueuePolicy
-) -> DataFrame:
-    return statuses.filter(
-        (F.col("status") == "answered")
-        & F.col("assignee_role").isin(roles)
-        & not_identical_reason()
-        & day_on_or_after("created_at", since, policy.day_offset_hours)
-    ).withColumn("day", work_day("created_at", policy.day_offset_hours))
-
-
 ANSWERED, FAILED, CANCELED = "answered", "failed", "canceled"
 
 
@@ -170,84 +157,3 @@ def regular_tasks_from(work: DataFrame) -> DataFrame:
 
 def status_tasks_from(work: DataFrame, kind: str) -> DataFrame:
     return work.filter(F.col("kind") == kind).select(*TASK_COLUMNS).distinct()
-
-
-def _with_question(keys: DataFrame, questions: DataFrame, extra: list[str]) -> DataFrame:
-    q = questions.select(F.col("uuid").alias("question_uuid"), "attempt_uuid", "popularity", *extra)
-    return keys.join(q, "question_uuid", "inner")
-
-
-def newcomer_tasks(
-    statuses: DataFrame,
-    questions: DataFrame,
-    tenure: DataFrame,
-    since: dt.date | None = DEFAULT_POLICY.answered_since,
-    policy: QueuePolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Methodists' non-identical answers on their newcomer days."""
-    rows = _answered_rows(statuses, [METHODIST], since, policy)
-    keys = (
-        rows.join(newcomer_days(tenure), ["assignee", "day"], "left_semi")
-        .select("question_uuid", "assignee", "day")
-        .distinct()
-    )
-    return _with_question(keys, questions, []).select(*TASK_COLUMNS)
-
-
-def regular_tasks(
-    statuses: DataFrame,
-    questions: DataFrame,
-    tenure: DataFrame,
-    since: dt.date | None = DEFAULT_POLICY.answered_since,
-    policy: QueuePolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Answers of methodists and operators outside newcomer days, with review scores.
-
-    The newcomer exclusion ignores the row's role: operator-role answers on a
-    worker's newcomer day belong to neither answered lane.
-    """
-    rows = _answered_rows(statuses, [METHODIST, OPERATOR], since, policy)
-    keys = (
-        rows.join(newcomer_days(tenure), ["assignee", "day"], "left_anti")
-        .select("question_uuid", "assignee", "assignee_role", "day")
-        .distinct()
-    )
-    return _with_question(keys, questions, ["correctness_score", "design_score"]).select(
-        "question_uuid",
-        "assignee",
-        "assignee_role",
-        "attempt_uuid",
-        "popularity",
-        "day",
-        "correctness_score",
-        "design_score",
-        F.when(F.col("correctness_score").isNotNull(), 1).otherwise(0).alias("flg_checked"),
-    )
-
-
-def status_tasks(
-    statuses: DataFrame,
-    questions: DataFrame,
-    status: str,
-    since: dt.date | None,
-    policy: QueuePolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Methodists' rows of one status (failed, canceled) per worker-day; no reason filter."""
-    keys = (
-        statuses.filter(
-            (F.col("status") == status)
-            & (F.col("assignee_role") == METHODIST)
-            & day_on_or_after("created_at", since, policy.day_offset_hours)
-        )
-        .select("question_uuid", "assignee", work_day("created_at", policy.day_offset_hours).alias("day"))
-        .distinct()
-    )
-    return _with_question(keys, questions, []).select(*TASK_COLUMNS)
-
-
-def failed_tasks(statuses, questions, since=DEFAULT_POLICY.failed_since, policy=DEFAULT_POLICY):
-    return status_tasks(statuses, questions, "failed", since, policy)
-
-
-def canceled_tasks(statuses, questions, since=DEFAULT_POLICY.canceled_since, policy=DEFAULT_POLICY):
-    return status_tasks(statuses, questions, "canceled", since, policy)

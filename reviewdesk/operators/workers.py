@@ -7,8 +7,6 @@ joined to per-question facts that are reduced to one row per question first.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -21,7 +21,6 @@ from reviewdesk.operators import (
     graph,
     models,
     similarity,
-    state,
     validation,
     workers,
 )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewdesk.operators import coverage, lanes, messages, sampling
-from reviewdesk.operators.cohorts import newcomer_tasks, worker_daily_activity, worker_tenure_days
+from reviewdesk.operators.cohorts import worker_daily_activity, worker_tenure_days
 from reviewdesk.operators.feedback import latest_negative_feedback
 from reviewdesk.plans.history import user_task_history
 from reviewdesk.plans.queue import ReviewQueue
@@ -57,7 +57,8 @@ def test_tenure_uses_active_days_and_start_date_applies_later(spark):
     tenure = worker_tenure_days(worker_daily_activity(statuses, users))
     newcomer = {r.day for r in tenure.filter("newcomer").collect()}
     assert newcomer == {D(2024, 1, 1), D(2024, 1, 5), D(2024, 1, 9)}
-    tasks = newcomer_tasks(statuses, questions, tenure, since=D(2024, 1, 6))
+    t = tables_from_frames(spark, questions=questions, statuses=statuses, users=users)
+    tasks = ReviewQueue(t, QueuePolicy(answered_since=D(2024, 1, 6))).newcomer_tasks
     assert [r.day for r in tasks.collect()] == [D(2024, 1, 9)]
 
 
