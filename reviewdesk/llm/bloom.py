@@ -25,10 +25,13 @@ def _block(value: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(blocks))
 
 
-def _bits(value: Column) -> Column:
-    """The word with the value's bits set: six bits of a second hash choose each."""
-    h = F.xxhash64(value, F.lit("bits"))
-    places = [F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(PROBES)]
+def _second_hash(value: Column) -> Column:
+    return F.xxhash64(value, F.lit(1))
+
+
+def _bits(second_hash: Column) -> Column:
+    """The word with a value's bits set: six bits of its second hash choose each."""
+    places = [F.shiftrightunsigned(second_hash, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(PROBES)]
     return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places])
 
 
@@ -37,8 +40,10 @@ def with_possible(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     (name,) = values.columns
     wanted = max(1, values.count() * BITS_PER_VALUE // 64)
     blocks = min(MAX_BLOCKS, 1 << (wanted - 1).bit_length())
-    words = values.groupBy(_block(F.col(name), blocks).alias("_block")).agg(F.bit_or(_bits(F.col(name))).alias("_word"))
-    bits = _bits(F.col(column))
+    words = values.groupBy(_block(F.col(name), blocks).alias("_block")).agg(F.bit_or(_bits(_second_hash(F.col(name)))).alias("_word"))
+    # Hashed below the join, once for each row.
+    rows = rows.withColumn("_bits", _bits(_second_hash(F.col(column))))
+    bits = F.col("_bits")
     hit = F.col(column).isNotNull() & (F.coalesce("_word", F.lit(0).cast("long")).bitwiseAND(bits) == bits)
     joined = rows.join(F.broadcast(materialize(words, "bloom")), _block(F.col(column), blocks) == F.col("_block"), "left")
-    return joined.withColumn("possible", hit).drop("_block", "_word")
+    return joined.withColumn("possible", hit).drop("_block", "_word", "_bits")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
-from reviewdesk.llm.corpus import GAP, WORD, table, whole_text, words
+from reviewdesk.llm.corpus import WORD, table, whole_text, words
 
 #: Words in a window; windows found twice or more in a text are repetition.
 WINDOW = 5
