@@ -3,14 +3,14 @@
 Vectors with equal labels are linked if their cosine is 0.93 or more; a component is what links connect.
 
 1. Equal vectors are one node from here on, however many there are.
-2. Cluster centres are fitted on a bounded sample.  Every vector goes to the shards of its
-   ``OVERLAP`` nearest centres.  A shard that is too large for one task is dealt out in parts, and every
+2. Cluster centres are fitted on a bounded sample.  Every vector goes to the shards of its nearest
+   centres, to more of them the more centres there are, since finer shards part more links.  A shard that is too large for one task is dealt out in parts, and every
    vector of the shard is searched for in each of them, block by block.
 3. Each part builds a robust-pruned graph (``flat_graph``).  The lists that a vector gets in several shards
    are united, so edges found in one shard also lead through the others.
 4. Every vector searches its shards from their medoids and goes on as long as it finds others in range.
    Cosines are computed in double precision, so no link is below the threshold.  A
-   neighbour counts in the shard of its nearest centre only, that is, once.
+   link counts in the first shard that its two vectors share, that is, once.
 
 A search can miss links; ``audit_recall`` compares it with all pairs for a sample of queries.
 
@@ -36,6 +36,7 @@ LEAST_COSINE = 0.93
 SAMPLE_ROWS = 20_000
 SHARD_ROWS = 1000
 MAX_CENTRES = 4096
+#: Shards of a vector, at least.
 OVERLAP = 3
 #: Nodes of a part, at most.
 PART_ROWS = 4000
@@ -68,25 +69,27 @@ def fit_centres(nodes: DataFrame) -> dict:
     return centres
 
 
+def overlap(centres: int) -> int:
+    """Shards of a vector: one more whenever there are four times as many centres, from 64 on."""
+    return max(OVERLAP, int(np.ceil(np.log2(centres) / 2)))
+
+
 def _sharded(nodes: DataFrame, centres: dict) -> DataFrame:
-    """``nodes`` once for each of their shards; ``home`` marks the nearest one."""
+    """``nodes`` once for each of their shards; ``shards`` lists these in ascending order."""
 
     def assign(batches):
         for rows in batches:
-            found = [np.zeros((0, 3), int)]
             for label, own in rows.groupby("label").indices.items():
                 if label in centres:
                     alike = unit(rows["v"].iloc[own].tolist()) @ centres[label].T
-                    nearest = np.argsort(-alike, axis=1)[:, :OVERLAP]
+                    shards = np.sort(np.argsort(-alike, axis=1)[:, : overlap(len(centres[label]))], axis=1)
                 else:
-                    nearest = np.zeros((len(own), 1), int)
-                for k in range(nearest.shape[1]):
-                    found.append(np.column_stack([own, nearest[:, k], np.full(len(own), k == 0)]))
-            row, shard, home = np.concatenate(found).T
-            yield rows.iloc[row].assign(shard=shard, home=home.astype(bool))
+                    shards = np.zeros((len(own), 1), int)
+                for shard in shards.T:
+                    yield rows.iloc[own].assign(shard=shard, shards=list(shards))
 
     kinds = {f.name: f.dataType.simpleString() for f in nodes.schema}
-    return nodes.mapInPandas(assign, ", ".join(f"{k} {v}" for k, v in kinds.items()) + ", shard long, home boolean")
+    return nodes.mapInPandas(assign, ", ".join(f"{k} {v}" for k, v in kinds.items()) + ", shard long, shards array<long>")
 
 
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -95,7 +98,7 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search(rows: pd.DataFrame) -> pd.DataFrame:
-    """(vec_id, links, root): links of each query to nodes at home here, and the least id it is connected with here."""
+    """(vec_id, links, root): links of each query that count in this shard, and the least id it is connected with here."""
     rows = rows.sort_values("vec_id", ignore_index=True)
     ids, vectors = rows["vec_id"].to_numpy(), unit(rows["v"].tolist())
     nodes = np.flatnonzero(rows["part"] == rows["own"])
@@ -109,14 +112,18 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
         at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         here = place[at[ids[at] == near]]
         edges[i, : len(here)] = here
-    counted = (rows["home"] * rows["copies"]).to_numpy()[nodes]
+    shard, shards, copies = rows["shard"].iloc[0], np.stack(rows["shards"]), rows["copies"].to_numpy()
     root, links = np.arange(len(rows)), np.zeros(len(rows), int)
     for at in range(0, len(queries) if len(nodes) else 0, 256):
         some = queries[at : at + 256]
         found = search(vectors[nodes], edges, vectors[some], place[some], LEAST_COSINE)
         inside = place[some] >= 0
         found[np.flatnonzero(inside), place[some[inside]]] = False
-        links[some] = found @ counted
+        query, node = np.nonzero(found)
+        of_query, of_node = shards[some[query]], shards[nodes[node]]
+        shared = (of_query[:, :, None] == of_node[:, None, :]).any(axis=2)
+        first = of_query[np.arange(len(query)), shared.argmax(axis=1)] == shard
+        links[some] = np.bincount(query, first * copies[nodes[node]], len(some))
         for query, hits in zip(some, found):
             joined = np.unique(root[np.append(nodes[hits], query)])
             if len(joined) > 1:

@@ -120,6 +120,23 @@ def test_vector_links_match_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(902, 907))
 
 
+def test_vector_links_are_counted_across_many_shards(spark, monkeypatch):
+    # 240 centres, fitted on few of the vectors, as in a table of millions.
+    monkeypatch.setattr(vector_duplicates, "SHARD_ROWS", 10)
+    monkeypatch.setattr(vector_duplicates, "SAMPLE_ROWS", 300)
+    rng = np.random.default_rng(7)
+    first, aside = rng.normal(size=(2, 1200, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.935 * first + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([first, second])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    links = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in vector_duplicates.link_vectors(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.9 * links.sum()
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     return os.environ["TOKENIZER_DIR"]
