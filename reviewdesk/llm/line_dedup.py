@@ -2,7 +2,8 @@
 
 Of lines that are equal or at most ``edits`` single-character edits apart, and of what such
 steps connect, the first one stays: the one in the document with the least doc_id.
-Lines under ``MIN_CHARS`` characters are left alone; greetings and headings repeat by nature.
+Lines under ``MIN_CHARS`` characters repeat only if they are equal: in so few characters an edit makes another word or number.
+Blank lines stay, since they part paragraphs.
 
 The edit join rests on a fact: cut a line into edits + 1 segments, and ``edits`` edits leave one of
 them whole.  So every line is filed under its length and each of its segments, and looks
@@ -30,9 +31,9 @@ EDITS = 2
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, line, id) of the lines that are long enough; id is a 64-bit hash of the line."""
+    """(doc_id, place, line, id) of the lines that aren't blank; id is a 64-bit hash of the line."""
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.filter(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
+    return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
 def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
@@ -56,7 +57,7 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
 
 def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(id, component) of the lines that have near copies."""
-    lines = _lines(docs).withColumn("n", F.length("line"))
+    lines = _lines(docs).withColumn("n", F.length("line")).filter(F.col("n") >= MIN_CHARS)
     buckets = lines.select("id", "n", F.explode(segment_keys(F.col("line"), F.col("n"), edits)).alias("bucket"))
     shared = shared_buckets(buckets)
     # Few segments are shared: the others needn't be shuffled again.

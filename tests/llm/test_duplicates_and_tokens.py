@@ -89,12 +89,12 @@ def test_repeated_lines_go(spark):
     lines = ["".join(random.choices("abcdefgh ", k=60)) for _ in range(8)]
     texts = {
         1: f"{lines[0]}\nshort\n{lines[1]}", 2: f"{edited(lines[0], 2)}\nshort\n{lines[2]}", 3: lines[1], 4: None, 5: "",
-        6: f"{lines[3]}\n{lines[3]}\n\n{lines[4]}", 7: "é" * 5000,
+        6: f"{lines[3]}\n{lines[3]}\n\n{lines[4]}", 7: "é" * 5000, 8: "Short\n\nshort\n \nshore",
     }
     table = docs(spark, [*((i, t, "s") for i, t in texts.items()), (None, lines[0], "s")]).withColumn("id", F.lit("x"))
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
     assert found == {
-        1: texts[1], 2: f"short\n{lines[2]}", 3: "", 4: None, 5: "", 6: f"{lines[3]}\n\n{lines[4]}", 7: texts[7], None: lines[0],
+        1: texts[1], 2: lines[2], 3: "", 4: None, 5: "", 6: f"{lines[3]}\n\n{lines[4]}", 7: texts[7], 8: "Short\n\n \nshore", None: lines[0],
     }
 
 
