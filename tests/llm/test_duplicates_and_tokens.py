@@ -132,9 +132,12 @@ def test_vector_links_are_counted_across_many_shards(spark, monkeypatch):
     vectors = np.concatenate([first, second])
     table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     links = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
-    found = {r.vec_id: r.n_links for r in vector_duplicates.link_vectors(table).collect()}
+    linked = vector_duplicates.link_vectors(table)
+    found = {r.vec_id: r.n_links for r in linked.collect()}
     assert all(found[i] <= n for i, n in enumerate(links))
     assert sum(found.values()) >= 0.9 * links.sum()
+    audited = range(0, len(vectors), 10)
+    assert vector_duplicates.audit_recall(table, linked, 10) == pytest.approx(sum(found[i] for i in audited) / links[audited].sum())
 
 
 @pytest.fixture(scope="module")
