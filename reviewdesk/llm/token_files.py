@@ -25,13 +25,13 @@ doc_id come first; rows that repeat are all written; an empty table gives an emp
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ from reviewdesk.session import fresh_work_path
 
 BLOCK = 4096
 PART_IDS = 1 << 20
+#: Characters encoded at a time.
+SLICE_CHARS = 1 << 23
 PART_SCHEMA = "shard int, part int, doc_ids array<long>, ends array<long>, blocks binary"
 #: Bits that an exception costs.
 EXCEPTION = 16 + 32
@@ -97,22 +99,25 @@ class TextEncoder:
 
     The tokenizer never joins a space or line end to what stands before it, so a text is made of the pieces
     that these begin, and equal pieces have equal ids.  Only where one lies inside a longer
-    run of white space does the run's end matter; such texts go to the tokenizer whole.
+    run of white space does the run's end matter; such texts go to the tokenizer whole, as do those that hold a
+    special token's name, which counts as that token.
     """
 
     KNOWN = 1_000_000
     AT_ONCE = 200
-    INSIDE_RUN = re.compile(r"\s[ \n](?:\s|\Z)")
+    INSIDE_RUN = r"\s[ \n](\s|$)".replace(r"\s", "[" + "".join(filter(str.isspace, map(chr, range(0x3001)))) + "]")
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        (self.tab,) = self._ids("\t")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        (self.tab,), (self.line_end,) = self._ids("\t"), self._ids("\n").tolist()
         self.ends = {mark: self._ids(mark).tobytes() for mark in ",."}
         self.known: dict[str, bytes] = {}
+        # A text's first piece has no space before it.
+        self.first = lru_cache(self.KNOWN // 100)(lambda piece: self._ids(piece).tobytes())
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -127,13 +132,17 @@ class TextEncoder:
         flat, sizes = [], []
         for piece in pieces:
             word = piece[:-1] if piece[-1:] in self.ends else piece
+            on_new_line = word[:1] == "\n"
+            word = word[on_new_line:]
             if word.isalpha() and (word.isascii() or max(word) < LATIN_END):
-                # A space and letters are one unit to the tokenizer, so its model takes them directly.
+                # Letters, with a space before them if there is one, are one unit to the tokenizer, so its model takes them directly.
                 text = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                tokens = tokenize(SPACE + text)
+                tokens = tokenize(text if on_new_line else SPACE + text)
+                if on_new_line:
+                    flat.append(self.line_end)
                 flat += [token.id for token in tokens]
                 words.append(piece)
-                sizes.append(4 * len(tokens))
+                sizes.append(4 * (len(tokens) + on_new_line))
             elif not piece or piece[-1].isspace() or "\t" in piece:
                 known[piece] = self._ids(self._written(piece)).tobytes()
             else:
@@ -153,14 +162,34 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
-        whole = {i for i, text in enumerate(texts) if self.INSIDE_RUN.search(text)}
-        # A text's first piece has no space before it: it is encoded by itself.
-        pieces = [[text] if i in whole else text.replace("\n", " \n").split(" ") for i, text in enumerate(texts)]
+        column = pa.array(texts, pa.large_string())
+        apart = reduce(pc.or_, [pc.match_substring(column, name) for name in self.special], pc.match_substring_regex(column, self.INSIDE_RUN))
+        whole = set(np.flatnonzero(apart.to_numpy(zero_copy_only=False)).tolist())
+        split = pc.split_pattern(pc.replace_substring(pc.if_else(apart, "", column), "\n", " \n"), " ")
+        first, coded = split.offsets.to_numpy()[:-1], split.values.dictionary_encode()
+        rest = np.ones(len(coded), bool)
+        rest[first] = False
+        which = coded.indices.to_numpy()
+        used = np.zeros(len(coded.dictionary), bool)
+        used[which[rest]] = True
+        pieces = coded.dictionary.filter(pa.array(used)).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.KNOWN:
             self.known.clear()
-        self._learn(list(set().union(*(own[1:] for own in pieces)).difference(self.known)))
-        get = self.known.__getitem__
-        return [self._ids(own[0]).tobytes() + b"".join(map(get, own[1:])) for own in pieces]
+        found = list(map(self.known.get, pieces))
+        self._learn([piece for piece, ids in zip(pieces, found) if ids is None])
+        found = [ids or self.known[piece] for piece, ids in zip(pieces, found)]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.zeros(len(used), np.int64)
+        sizes[used] = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # The ids of all pieces in order: each piece's place in ``ids``, counted on from its start.
+        n = np.where(rest, sizes[which], 0)
+        ends = np.cumsum(n)
+        placed = ids[np.arange(n.sum()) + np.repeat(starts[which] - (ends - n), n)]
+        bounds = [*(ends[first] - n[first]).tolist(), len(placed)]
+        heads = split.values.take(pa.array(first)).to_pylist()
+        starts = [self._ids(text).tobytes() if i in whole else self.first(heads[i]) for i, text in enumerate(texts)]
+        return [start + placed[a:b].tobytes() for start, a, b in zip(starts, bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -183,7 +212,7 @@ def _writer(tokenizer: str, end_id: int) -> Callable:
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for begin, texts in slices(batch["text"]):
+            for begin, texts in slices(batch["text"], SLICE_CHARS):
                 for i, own in enumerate(encoder.encode(texts), begin):
                     doc_ids.append(batch["doc_id"][i].as_py())
                     ids.append(own + end)
