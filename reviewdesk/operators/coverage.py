@@ -114,3 +114,21 @@ def review_state(reviews: DataFrame, duplicates: DataFrame) -> DataFrame:
     return covered.join(marks, "question_uuid", "left").select(
         "question_uuid", F.coalesce(F.col("reviewed"), F.lit(False)).alias("reviewed")
     )
+
+
+def reusable_answers(questions: DataFrame, statuses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Open questions with an answered duplicate: how many such duplicates, and the best scored one to copy from.
+
+    ``pairs`` are the confirmed duplicate pairs; one hop counts, in either direction.
+    """
+    done = statuses.filter(F.col("status").isin("answered", "canceled")).groupBy(F.col("question_uuid").alias("uuid"))
+    done = done.agg(F.bool_or(F.col("status") == "answered").alias("answered"))
+    asked = questions.select("uuid", (F.col("correctness_score") + F.col("design_score")).alias("score")).join(done, "uuid", "left")
+    usable = asked.filter("answered").select(F.col("uuid").alias("answer_uuid"), "score")
+    ways = [("query_question_uuid", "document_question_uuid"), ("document_question_uuid", "query_question_uuid")]
+    first, second = (pairs.select(F.col(a).alias("uuid"), F.col(b).alias("answer_uuid")) for a, b in ways)
+    found = first.union(second).distinct().join(usable, "answer_uuid")
+    # Ranked by score, unscored ones last, then by id.
+    rank = F.struct(F.col("score").isNull(), (-F.col("score")).alias("less"), "answer_uuid", "score")
+    best = found.groupBy("uuid").agg(F.count(F.lit(1)).alias("answers"), F.min(rank).alias("best"))
+    return best.join(asked.filter("answered IS NULL"), "uuid", "left_semi").select("uuid", "answers", "best.answer_uuid", F.col("best.score").cast("int").alias("score"))

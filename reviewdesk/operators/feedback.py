@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import day_on_or_after, ntz_micros, work_day
+from reviewdesk.operators.asof import latest_before
 from reviewdesk.policy import DEFAULT_POLICY, NO_ATTEMPT, TOO_LATE, QueuePolicy
 
 
@@ -49,6 +50,18 @@ def latest_negative_feedback(
     )
 
 
+def complaint_answerer(
+    feedback: DataFrame, questions: DataFrame, statuses: DataFrame, since=DEFAULT_POLICY.feedback_since, policy=DEFAULT_POLICY
+) -> DataFrame:
+    """Per complaint (uuid, complained_at), who gave the answer that the end user had seen by then, and when."""
+    rated = counted_negative_ratings(feedback, questions, since, policy)
+    complaints = rated.select(F.col("cms_question_uuid").alias("uuid"), "created_at").distinct()
+    answers = statuses.filter("status = 'answered'").select(F.col("question_uuid").alias("uuid"), "created_at", "assignee")
+    return latest_before(complaints, answers, "uuid", "created_at", "assignee").select(
+        "uuid", F.col("created_at").alias("complained_at"), "assignee", F.col("value_at").alias("answered_at")
+    )
+
+
 def complaint_response_time(
     feedback: DataFrame, questions: DataFrame, reviews: DataFrame, since=DEFAULT_POLICY.feedback_since, policy=DEFAULT_POLICY
 ) -> DataFrame:

@@ -19,15 +19,20 @@ from reviewdesk.functions.text import contains_keyword, not_identical_reason
 from reviewdesk.policy import CHANNEL_LINK_PREFIXES, DEFAULT_POLICY, QUESTION_LINK_PREFIX, QueuePolicy
 
 
-def message_notes(questions: DataFrame) -> DataFrame:
-    """One row per element of each valid messages array: uuid, pos, lower-cased text."""
-    return questions.select(
-        "uuid", F.posexplode(elements("messages")).alias("pos", "_element")
-    ).select("uuid", F.col("pos").cast("int").alias("pos"), F.lower(element_text("_element")).alias("note"))
+def message_notes(questions: DataFrame, *carried: Column) -> DataFrame:
+    """One row per element of each valid messages array: uuid, pos, lower-cased text and the columns ``carried``."""
+    found = questions.select("uuid", *carried, F.posexplode(elements("messages")).alias("pos", "_element"))
+    note = F.lower(element_text("_element")).alias("note")
+    return found.withColumn("pos", F.col("pos").cast("int")).select("uuid", "pos", note, *found.columns[1:-2])
+
+
+def may_mention(messages: str, keyword: str) -> Column:
+    """False for JSON texts of which no part can hold the keyword; a backslash may hide any character of it."""
+    return contains_keyword(F.lower(messages), keyword) | F.col(messages).contains("\\")
 
 
-def matching_notes(questions: DataFrame, keyword: str) -> DataFrame:
-    notes = message_notes(questions)
+def matching_notes(questions: DataFrame, keyword: str, *carried: Column) -> DataFrame:
+    notes = message_notes(questions.filter(may_mention("messages", keyword)), *carried)
     return notes.filter(contains_keyword("note", keyword))
 
 
@@ -77,13 +82,12 @@ def answered_with_reviewer(
 
 
 def _keyword_candidates(statuses, questions, reviews, users, start, end, keyword, policy):
-    notes = matching_notes(questions, keyword).withColumnRenamed("uuid", "question_uuid")
-    q = questions.select(
-        F.col("uuid").alias("question_uuid"), "user_id_external", "user_type_external", corr_des().alias("corr_des")
-    )
-    hits = q.join(notes, "question_uuid", "inner")
-    rows = answered_rows(statuses, start, end, policy).join(hits, "question_uuid", "inner")
-    return _with_reviews(rows, reviews, users)
+    """Answers in range with their questions' matching messages; only the messages of such questions are parsed."""
+    rows = answered_rows(statuses, start, end, policy)
+    asked = questions.join(rows.select(F.col("question_uuid").alias("uuid")), "uuid", "left_semi")
+    carried = [F.col("user_id_external"), F.col("user_type_external"), corr_des().alias("corr_des")]
+    hits = matching_notes(asked, keyword, *carried).withColumnRenamed("uuid", "question_uuid")
+    return _with_reviews(rows.join(hits, "question_uuid"), reviews, users)
 
 
 def keyword_message_matches(

@@ -206,3 +206,30 @@ def regular_quota(fractions: DataFrame, coverage: DataFrame, policy: QueuePolicy
         "percent",
         ceil_rounded(F.col("total_solved") * share).alias("need_check"),
     )
+
+
+def review_precision(regular: DataFrame, days: int = 15, z: float = 1.28) -> DataFrame:
+    """Per worker-day, the share of faulty answers among those reviewed in the ``days`` before, and its margin of error.
+
+    A question answered several times counts once.  As in ``trailing_error_rate``, each answer counts for the days after
+    it until the question's next one, and the sums run over one row per worker-day.
+    """
+    both = F.col("correctness_score").isNotNull() & F.col("design_score").isNotNull()
+    faulty = both & (F.col("correctness_score") + F.col("design_score") != 200)
+    counts = {"solved": F.lit(1), "reviewed": both.cast("int"), "faulty": faulty.cast("int")}
+    answers = regular.select("assignee", "question_uuid", "day", *[v.alias(c) for c, v in counts.items()]).distinct()
+    following = F.lead("day").over(Window.partitionBy("assignee", "question_uuid").orderBy("day"))
+    span = F.least(F.lit(days), F.coalesce(F.datediff(following, "day"), F.lit(days)))
+    answers = answers.withColumn("last", F.date_add("day", span + 1))
+    starts = answers.select("assignee", F.date_add("day", 1).alias("day"), *counts, F.lit(False).alias("wanted"))
+    ends = answers.select("assignee", F.col("last").alias("day"), *[(-F.col(c)).alias(c) for c in counts], F.lit(False).alias("wanted"))
+    worked = answers.select("assignee", "day", *[F.lit(0).alias(c) for c in counts], F.lit(True).alias("wanted"))
+    changes = starts.unionByName(ends).unionByName(worked).groupBy("assignee", "day")
+    changes = changes.agg(*[F.sum(c).alias(c) for c in counts], F.bool_or("wanted").alias("wanted"))
+    so_far = Window.partitionBy("assignee").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = changes.select("assignee", "day", "wanted", *[F.sum(c).over(so_far).alias(c) for c in counts]).filter("wanted").drop("wanted")
+    share = F.col("faulty") / F.nullif(F.col("reviewed"), F.lit(0))
+    left = (F.col("solved") - F.col("reviewed")) / F.nullif(F.col("solved") - 1, F.lit(0))
+    margin = F.lit(z) * F.sqrt(F.col("faulty_share") * (1 - F.col("faulty_share")) / F.nullif(F.col("reviewed"), F.lit(0)) * left)
+    margin = F.when(F.col("reviewed") == 0, None).when(F.col("solved") == F.col("reviewed"), 0.0).otherwise(margin)
+    return known.withColumn("faulty_share", share).withColumn("margin", margin)

@@ -20,12 +20,17 @@ from reviewdesk.operators import (
     forecast,
     graph,
     models,
+    sampling,
     similarity,
+    strictness,
     validation,
+    waiting,
     workers,
 )
 from reviewdesk.operators import feedback as feedback_ops
 from reviewdesk.session import fresh_work_path
+from reviewdesk.sources import work_day_log
+from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.tables import table_path
 from reviewdesk.streaming import jobs as streams
 from reviewdesk.plans import history, sinks
@@ -164,10 +169,15 @@ def review_queue(spark, folder, output: str | None = None):
     return lanes.order_queue(spark.read.schema(queue.schema).parquet(path))
 
 
-def review_queue_changes(spark, folder, output: str | None = None):
-    """What changed since the stored previous queue; the current one is kept at ``output`` for the next comparison."""
+def review_queue_changes(spark, folder, output: str | None = None, previous: str | None = None):
+    """What changed since the queue of the run before, kept at ``previous`` (by default the table ``review_queue_previous``).
+
+    The current queue is kept at ``output``, for the next run to name as its ``previous``.  A run that is repeated
+    after a stop compares with the same queue and gives the same changes.
+    """
     current = review_queue(spark, folder, output)
-    previous = read_table(spark, folder, "review_queue_previous")
+    names = SCHEMAS["review_queue_previous"]
+    previous = spark.read.schema(names).parquet(previous) if previous else read_table(spark, folder, "review_queue_previous")
     return lanes.queue_changes(current, previous, _queue(spark, folder).covered.withColumnRenamed("question_uuid", "uuid"))
 
 
@@ -176,6 +186,38 @@ def complaint_response_time(spark, folder):
     return feedback_ops.complaint_response_time(t.feedback, t.questions, read_table(spark, folder, "cms_review_event"))
 
 
+def complaint_answerer(spark, folder):
+    t = load_tables(spark, folder)
+    return feedback_ops.complaint_answerer(t.feedback, t.questions, t.statuses)
+
+
+def reusable_answers(spark, folder):
+    t = load_tables(spark, folder)
+    return coverage.reusable_answers(t.questions, t.statuses, coverage.confirmed_duplicate_pairs(t.duplicates))
+
+
+def review_precision(spark, folder):
+    return sampling.review_precision(_queue(spark, folder).regular_tasks)
+
+
+def reviewer_strictness(spark, folder, penalty: float = 1.0):
+    t = load_tables(spark, folder)
+    return strictness.reviewer_strictness(strictness.review_examples(t.statuses, t.questions, t.reviews), penalty)
+
+
+def answer_time_survival(spark, folder):
+    t = load_tables(spark, folder)
+    return waiting.answer_time_survival(t.questions, t.statuses)
+
+
+def status_log_by_work_day(spark, folder, output: str | None = None):
+    """Store all status changes by work day at ``output`` and return the stored log."""
+    load_tables(spark, folder)
+    path = output or fresh_work_path(spark, "status_log_by_work_day")
+    work_day_log.load_by_work_day(read_table(spark, folder, "cms_status_arrival"), path)
+    return work_day_log.read_work_days(spark, path)
+
+
 # Messages -------------------------------------------------------------------
 def answered_with_reviewer(spark, folder, start=None, end=None):
     t = load_tables(spark, folder)
