@@ -67,6 +67,14 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text has an address in ``gone``, distinct in its one column ``address``."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_address(whole_text()).alias("address"))
+    rows = with_possible(rows, "address", gone)
+    checked = rows.filter("possible").join(gone, "address", "left_anti")
+    return rows.filter("NOT possible").select("row.*").unionAll(checked.select("row.*"))
+
+
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.  Only rows that may go are shuffled."""
     gone = exact_copies(docs).filter("NOT kept").select("doc_id", F.unhex("text_sha256").alias("address")).distinct()

@@ -13,7 +13,8 @@ happened before it, nor leave more for the rest than remain.  Lines that meet ar
 compared by edit distance within a band.
 
 Defined cases: a missing text stays missing; rows without doc_id keep their lines, and these don't
-count as copies; rows that repeat keep and lose the same lines; a document may end up with an empty text.
+count as copies; rows that repeat keep and lose the same lines; a document may end up with an empty text; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.bloom import with_possible
 from reviewdesk.llm.corpus import table
-from reviewdesk.llm.linking import link_members, shared_buckets
+from reviewdesk.llm.linking import link_members, links_in_blocks, shared_buckets
 
 MIN_CHARS = 40
 EDITS = 2
+#: Bytes of a character in the form in which lines are cut.
+WIDTH = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,42 +39,71 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
-def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
-    """Start and size of segment k when ``length`` characters are cut into edits + 1 segments, the longer ones last."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    before = F.greatest(F.lit(0), F.lit(k - edits - 1) + length % (edits + 1))
-    longer = (F.lit(k - edits - 1) + length % (edits + 1) >= 0).cast("int")
-    return (short * k + before).cast("int"), short + longer
-
-
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Hashes under which a line is filed or looks itself up.  With no shift and no difference in length these are one."""
-    keys = []
+def _places(edits: int) -> Column:
+    """Where to look for keys: segment k of a line ``less`` characters shorter, moved by ``shift``."""
+    places = []
     for less in range(edits + 1):
         for k in range(edits + 1):
-            start, size = _segment(length - less, k, edits)
             for shift in range(max(-k, less - edits + k), min(k, less + edits - k) + 1):
-                keys.append(F.xxhash64(length - less, F.lit(k), F.substring(line, start + shift + 1, size)))
-    return F.array(*keys)
+                places.append(F.struct(*[F.lit(x).alias(c) for c, x in (("edits", edits), ("less", less), ("k", k), ("shift", shift))]))
+    return F.array(*places)
+
+
+def wide(text: Column) -> Column:
+    """The text in ``WIDTH`` bytes a character, so that any part of it is found at once."""
+    return F.encode(text, "UTF-32")
+
+
+def with_keys(rows: DataFrame, text: str, places: Column) -> DataFrame:
+    """``rows`` once for each of ``places``, with key, a hash of the part of the ``wide`` column ``text`` there.
+
+    A text is filed under its segments, those without less and shift, and looks itself up under all.
+    """
+    rows = rows.withColumn("at", F.explode(places)).select("*", "at.*").drop("at")
+    rows = rows.withColumn("length", (F.octet_length(text) / WIDTH).cast("int") - F.col("less"))
+    short = F.expr("int(length div (edits + 1))")
+    # Of the segments, the last ones are longer by one character if the length doesn't divide.
+    extra = F.expr("k - edits - 1 + length % (edits + 1)")
+    rows = rows.withColumns({"start": short * F.col("k") + F.greatest(F.lit(0), extra) + F.col("shift"), "size": short + (extra >= 0).cast("int")})
+    part = F.substring(text, F.col("start") * WIDTH + 1, F.col("size") * WIDTH)
+    return rows.withColumn("key", F.xxhash64("length", "k", part)).drop("edits", "less", "k", "shift", "length", "start", "size")
+
+
+def _letters(line: Column) -> Column:
+    """64 bits that tell of which characters a line has an odd number.  An edit changes one or two."""
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+
+
+def _within(edits: int, line: Column, letters: Column, other_line: Column, other_letters: Column) -> Column:
+    """Whether two lines are at most ``edits`` apart; most that aren't differ in more letters."""
+    return (F.bit_count(letters.bitwiseXOR(other_letters)) <= 2 * edits) & (F.levenshtein(line, other_line, edits) >= 0)
 
 
 def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(id, component) of the lines that have near copies."""
     lines = _lines(docs).withColumn("n", F.length("line")).filter(F.col("n") >= MIN_CHARS)
-    buckets = lines.select("id", "n", F.explode(segment_keys(F.col("line"), F.col("n"), edits)).alias("bucket"))
+    buckets = with_keys(lines.select("id", "n", wide(F.col("line")).alias("wide")), "wide", _places(edits)).select("id", "n", F.col("key").alias("bucket"))
     shared = shared_buckets(buckets)
     # Few segments are shared: the others needn't be shuffled again.
     members = with_possible(buckets, "bucket", shared).filter("possible")
     members = materialize(members.join(shared, "bucket", "left_semi").select("bucket", "id", "n").distinct(), "line-members")
     wanted = materialize(members.select("id").distinct(), "line-wanted")
     texts = with_possible(lines.select("id", "line"), "id", wanted).filter("possible").select("id", "line")
-    texts = materialize(texts.dropDuplicates(["id"]).join(wanted, "id", "left_semi"), "line-texts")
+    texts = texts.dropDuplicates(["id"]).join(wanted, "id", "left_semi")
+    texts = materialize(texts.withColumn("letters", _letters(F.col("line"))), "line-texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        return both.filter(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+        both = pairs.join(texts.toDF("a", "line_a", "letters_a"), "a").join(texts.toDF("b", "line_b", "letters_b"), "b")
+        return both.filter(_within(edits, *map(F.col, ("line_a", "letters_a", "line_b", "letters_b")))).select("a", "b")
+
+    def alike(x: Column, y: Column) -> Column:
+        return (F.abs(x["n"] - y["n"]) <= edits) & _within(edits, x["line"], x["letters"], y["line"], y["letters"])
 
-    return link_members(members, F.abs(F.col("n") - F.col("other_n")) <= edits, similar)
+    def rest(apart: DataFrame) -> DataFrame:
+        return links_in_blocks(apart.join(texts, "id"), alike)
+
+    return link_members(members, F.abs(F.col("n") - F.col("other_n")) <= edits, similar, rest)
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -86,19 +118,29 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     return repeats.groupBy("doc_id").agg(F.collect_set(F.struct("place", "id")).alias("repeats"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``, and the column ``n_removed``."""
-    repeats = materialize(repeated_lines(docs, edits), "line-repeats").toDF("_doc_id", "_repeats")
+def _cleaned(docs: DataFrame, edits: int) -> DataFrame:
+    """(row, text, n_removed): each row of ``docs``, its text without the repeated lines, and how many those were."""
+    repeats = materialize(repeated_lines(docs.select("doc_id", "text"), edits), "line-repeats")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id").join(repeats, "doc_id", "left")
     kept = F.filter(
-        F.split("text", "\n"),
-        lambda line, i: ~F.array_contains("_repeats", F.struct(i.alias("place"), F.xxhash64(line).alias("id"))),
+        F.split("row.text", "\n"),
+        lambda line, i: ~F.array_contains("repeats", F.struct(i.alias("place"), F.xxhash64(line).alias("id"))),
     )
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(repeats, docs["doc_id"] == F.col("_doc_id"), "left")
-    removed = F.when(F.col("_repeats").isNull(), 0).otherwise(F.size("_repeats")).alias("n_removed")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], removed)
+    text = F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select("row", text.alias("text"), F.when(F.col("repeats").isNull(), 0).otherwise(F.size("repeats")).alias("n_removed"))
+
+
+def without_repeated_lines(docs: DataFrame, edits: int = EDITS, keep_emptied: bool = True) -> DataFrame:
+    """``docs`` with the repeated lines taken out of ``text``; other columns stay, whatever their names.
+
+    ``keep_emptied`` tells whether a document stays of which only blank lines are left.
+    """
+    rows = _cleaned(docs, edits)
+    if not keep_emptied:
+        rows = rows.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return rows.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of ``folder`` without repeated lines: doc_id, text, n_removed."""
-    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return _cleaned(table(spark, folder, "documents").select("doc_id", "text"), EDITS).select("row.doc_id", "text", "n_removed")

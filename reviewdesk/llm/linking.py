@@ -7,7 +7,8 @@ members don't all meet:
 2. Where members are still apart, two of them, drawn anew each time, are compared with all that they aren't
    connected with, as long as many of these pairs are links.  In a group whose members are alike more often than not,
    what is apart shrinks by more than half each time.
-3. At last, whoever is still apart is compared with all members of the other components.
+3. At last, whoever is still apart is compared with all members of the other components: within arrays, of which
+   only links leave.
 
 So every pair in a bucket is compared or already connected, and a bucket that has become one
 component costs nothing more.
@@ -66,11 +67,38 @@ def dealt_in_blocks(rows: DataFrame, by: list[str], key: str, size: int) -> Data
     return dealt.select("*", "place.*").drop("place", "parts")
 
 
-def link_members(members: DataFrame, near: Column, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def links_in_blocks(apart: DataFrame, alike: Callable[[Column, Column], Column], size: int = 256) -> DataFrame:
+    """Pairs (a, b) of alike members of a bucket in different components; ``apart`` has bucket, id, component and what ``alike`` needs.
+
+    A bucket is cut into arrays of about ``size`` members, and each two of its arrays are compared in one row.
+    """
+    several = apart.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count(F.lit(1)) / size).alias("parts"))
+    several = materialize(several.filter("x < y").select("bucket", "parts"), "linking-several")
+    part = F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).alias("part")
+    member = F.struct(*[c for c in apart.columns if c != "bucket"])
+    blocks = apart.join(several, "bucket").groupBy("bucket", part).agg(F.collect_list(member).alias("members"))
+    blocks = materialize(blocks, "linking-blocks")
+    others = blocks.select("bucket", F.col("part").alias("other_part"), F.col("members").alias("others"))
+    # Little data but much to compare: spread over all tasks, which Spark wouldn't do for its size.
+    tasks = int(apart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = blocks.join(others, "bucket").filter("part <= other_part").repartition(tasks, "bucket", "part", "other_part")
+
+    def links_of(x: Column) -> Column:
+        new = lambda y: (F.col("part") < F.col("other_part")) | (x["id"] < y["id"])
+        found = F.filter("others", lambda y: (x["component"] != y["component"]) & new(y) & alike(x, y))
+        return F.transform(found, lambda y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")))
+
+    # Written before it is exploded: Spark would test for empty arrays first, and so compare everything again.
+    links = materialize(met.select(F.flatten(F.transform("members", links_of)).alias("links")), "linking-found")
+    return links.select(F.explode("links").alias("link")).select("link.*").distinct()
+
+
+def link_members(members: DataFrame, near: Column, similar: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of all ids that have links; component is the least id of those connected.
 
     ``members`` has (bucket, id, n), ``near`` tells from the sizes n and other_n whether two can be alike, and
-    ``similar`` keeps those of the pairs (a, b) that are.
+    ``similar`` keeps those of the pairs (a, b) that are.  ``rest`` finds all links between different components of a
+    bucket among the rows (bucket, id, n, component) that are still apart.
     """
     tested = materialize(met_with_least(members, near), "linking-pairs")
     links = materialize(similar(tested), "linking-links")
@@ -90,7 +118,4 @@ def link_members(members: DataFrame, near: Column, similar: Callable[[DataFrame]
         links = links.unionByName(new)
         if new.count() <= WORTH_ANOTHER * pairs.count():
             break
-    others = apart.select("bucket", F.col("component").alias("of"), F.col("id").alias("other"), F.col("n").alias("other_n"))
-    rest = _met(apart, others, F.col("component") < F.col("of"), near).join(tested, ["a", "b"], "left_anti")
-    new = materialize(similar(materialize(rest, "linking-pairs")), "linking-links")
-    return components(links.unionByName(new), "a", "b")
+    return components(links.unionByName(rest(apart.select("bucket", "id", "n", "component"))), "a", "b")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.corpus import WORD, table, whole_text, words
+from reviewdesk.llm.exact_copies import text_address, without_texts
 
 #: Words in a window; windows found twice or more in a text are repetition.
 WINDOW = 5
@@ -179,9 +180,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is judged good."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("text"))
-    measured = materialize(measures(rows, "_row"), "quality-rows")
-    return _judged(measured, estimate_chances(measured)).filter("kept").select("_row.*")
+    texts = docs.select(whole_text().alias("text")).withColumn("address", text_address(F.col("text")))
+    measured = materialize(measures(texts, "address"), "quality-measures")
+    bad = _judged(measured, estimate_chances(measured)).filter("NOT kept").select("address").distinct()
+    return without_texts(docs, materialize(bad, "quality-bad"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,9 +79,27 @@ def test_lines_within_the_edits_share_a_key(spark):
     for _ in range(3000):
         line = "".join(random.choices("abcdé ", k=random.randint(40, 60)))
         pairs.append((line, edited(line, 2)))
-    keys = lambda c: line_dedup.segment_keys(F.col(c), F.length(c), 2)
-    apart = spark.createDataFrame(pairs, "a string, b string").filter((F.levenshtein("a", "b") <= 2) & ~F.arrays_overlap(keys("a"), keys("b")))
-    assert apart.count() == 0
+    table = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string").filter(F.levenshtein("a", "b") <= 2)
+    keys = [line_dedup.with_keys(table.select("i", line_dedup.wide(F.col(c)).alias("wide")), "wide", line_dedup._places(2)).select("i", "key") for c in "ab"]
+    assert keys[0].join(keys[1], ["i", "key"]).select("i").distinct().count() == table.count() > 2000
+
+
+def test_unlike_lines_with_a_common_segment_match_brute_force(spark):
+    # Made-up lines: many share their first, middle or last part, and some are near copies of others.
+    random.seed(8)
+    letters = lambda n: "".join(random.choices("abcdefé", k=n))
+    common, lines = [letters(20) for _ in range(3)], []
+    for i in range(500):
+        parts = [letters(random.choice([19, 20, 20, 21])) for _ in range(3)]
+        parts[i % 3] = common[i % 3]
+        lines += [edited("".join(parts), k) for k in range(random.choice([1, 1, 1, 2, 3]))]
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    close = table.crossJoin(table.toDF("other", "other_text")).filter("doc_id < other AND levenshtein(text, other_text, 2) >= 0")
+    linked = {(r.doc_id, r.other) for r in close.select("doc_id", "other").collect()}
+    first = roots(range(len(lines)), lambda a, b: (a, b) in linked)
+    assert len(linked) > 200
+    found = {r.doc_id for r in line_dedup.without_repeated_lines(table, keep_emptied=False).collect()}
+    assert found == set(first.values())
 
 
 def test_repeated_lines_go(spark):
@@ -91,7 +109,11 @@ def test_repeated_lines_go(spark):
         1: f"{lines[0]}\nshort\n{lines[1]}", 2: f"{edited(lines[0], 2)}\nshort\n{lines[2]}", 3: lines[1], 4: None, 5: "",
         6: f"{lines[3]}\n{lines[3]}\n\n{lines[4]}", 7: "é" * 5000, 8: "Short\n\nshort\n \nshore",
     }
-    table = docs(spark, [*((i, t, "s") for i, t in texts.items()), (None, lines[0], "s")]).withColumn("id", F.lit("x"))
+    table = docs(spark, [*((i, t, "s") for i, t in texts.items()), (None, lines[0], "s")])
+    taken = ["id", "n_removed", "repeats", "row", "place", "component"]
+    table = table.withColumns({c: F.lit("x") for c in taken})
+    assert line_dedup.without_repeated_lines(table).columns == table.columns
+    assert line_dedup.without_repeated_lines(table.limit(0)).count() == 0
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
     assert found == {
         1: texts[1], 2: lines[2], 3: "", 4: None, 5: "", 6: f"{lines[3]}\n\n{lines[4]}", 7: texts[7], 8: "Short\n\n \nshore", None: lines[0],
@@ -164,7 +186,6 @@ def test_pieces_are_those_of_the_whole_text(spark, tokenizers):
 def test_token_files_give_back_the_ids(spark, scratch, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     folder = f"{scratch}/ids"
     token_files.write_token_files(docs(spark, [(100 - i, t, "s") for i, t in enumerate(ODD_TEXTS)]), folder, path)
     start = 0
