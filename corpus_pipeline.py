@@ -27,9 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those of which nothing is left go."""
-    cleaned = without_repeated_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     sizes = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return cleaned.withColumns(sizes).select(*docs.columns)
+    return without_repeated_lines(docs, keep_emptied=False).withColumns(sizes)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
