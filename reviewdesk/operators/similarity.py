@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
@@ -41,35 +41,36 @@ def word_sets(questions: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8) -> DataFrame:
-    t = float(threshold)
-    sets = word_sets(questions)
-    distinct_sets = materialize(
-        sets.groupBy("words")
-        .agg(F.count(F.lit(1)).alias("_members"))
-        .withColumn("_n", F.size("words"))
-        .withColumn("_sid", F.monotonically_increasing_id()),
-        "word-sets",
-    )
-    members = sets.join(distinct_sets.select("words", "_sid"), "words").select("uuid", "_sid")
+def number_sets(grouped: DataFrame) -> DataFrame:
+    """Distinct word sets with their size ``_n`` and a number ``_sid``, written once so that the numbers stay."""
+    numbered = grouped.withColumn("_n", F.size("words")).withColumn("_sid", F.monotonically_increasing_id())
+    return materialize(numbered, "word-sets")
+
+
+def similar_sets(distinct_sets: DataFrame, t: float, asked: Column | None = None) -> DataFrame:
+    """Pairs of different sets (``_a`` < ``_b``) with a similarity of at least ``t``.
 
+    With ``asked``, a condition on the sets, only pairs in which it holds for one of the two are searched for.
+    """
     freq = distinct_sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("_df"))
-    exploded = distinct_sets.select("_sid", "_n", F.explode("words").alias("w")).join(freq, "w")
+    exploded = distinct_sets.select("_sid", "_n", (F.lit(True) if asked is None else asked).alias("_asked"), F.explode("words").alias("w")).join(freq, "w")
     # Rank words inside each set, rarest first (a set holds one body's words).
     ranked = exploded.withColumn("_rank", F.row_number().over(Window.partitionBy("_sid").orderBy("_df", "w")))
     prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(t) - F.lit(_EPS)) + 1
     band = F.floor(F.log(F.col("_n").cast("double")) / F.lit(math.log(1.0 / t))).cast("int")
-    prefixes = ranked.filter(F.col("_rank") <= prefix_len).select("_sid", "_n", "w", "_rank", band.alias("_band"))
+    prefixes = ranked.filter(F.col("_rank") <= prefix_len).select("_sid", "_n", "_asked", "w", "_rank", band.alias("_band"))
 
     a = prefixes.select(
         F.col("_sid").alias("_a"), F.col("_n").alias("_na"), F.col("_rank").alias("_ra"), "w",
-        F.explode(F.array(F.col("_band"), F.col("_band") + 1)).alias("_band"),
+        F.explode(F.array(F.col("_band"), F.col("_band") + 1)).alias("_band"), F.col("_asked").alias("_aa"),
     )
-    b = prefixes.select(F.col("_sid").alias("_b"), F.col("_n").alias("_nb"), F.col("_rank").alias("_rb"), "w", "_band")
+    b = prefixes.select(F.col("_sid").alias("_b"), F.col("_n").alias("_nb"), F.col("_rank").alias("_rb"), "w", "_band", "_asked")
+    meetings = a.join(b, ["w", "_band"])
+    if asked is not None:
+        meetings = a.filter("_aa").join(b, ["w", "_band"]).unionByName(a.filter("NOT _aa").join(b.filter("_asked"), ["w", "_band"]))
     alpha = F.ceil(F.lit(t / (1.0 + t)) * (F.col("_na") + F.col("_nb")) - F.lit(_EPS))
     met = (
-        a.join(b, ["w", "_band"])
-        .filter(F.col("_a") != F.col("_b"))
+        meetings.filter(F.col("_a") != F.col("_b"))
         .filter(
             (F.col("_nb") >= F.col("_na") * F.lit(t) - F.lit(_EPS))
             & (F.col("_na") >= F.col("_nb") * F.lit(t) - F.lit(_EPS))
@@ -82,13 +83,20 @@ def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8) -> Da
     wb = distinct_sets.select(F.col("_sid").alias("_b"), F.col("words").alias("_wb"))
     inter = F.size(F.array_intersect("_wa", "_wb"))
     union = F.size(F.array_union("_wa", "_wb"))
-    pairs = (
+    return (
         cands.join(wa, "_a")
         .join(wb, "_b")
         .select("_a", "_b", (inter.cast("double") / union).alias("jaccard"))
         .filter(F.col("jaccard") >= F.lit(t))
     )
 
+
+def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8) -> DataFrame:
+    sets = word_sets(questions)
+    distinct_sets = number_sets(sets.groupBy("words").agg(F.count(F.lit(1)).alias("_members")))
+    members = sets.join(distinct_sets.select("words", "_sid"), "words").select("uuid", "_sid")
+    pairs = similar_sets(distinct_sets, float(threshold))
+
     ma = members.select(F.col("_sid").alias("_a"), F.col("uuid").alias("_ua"))
     mb = members.select(F.col("_sid").alias("_b"), F.col("uuid").alias("_ub"))
     across = pairs.join(ma, "_a").join(mb, "_b").select("_ua", "_ub", "jaccard")

@@ -16,11 +16,13 @@ from reviewdesk.operators import coverage, feedback, lanes, messages
 from reviewdesk.operators import (
     approx,
     arrival,
+    copied,
     endusers,
     forecast,
     graph,
     models,
     sampling,
+    shifts,
     similarity,
     strictness,
     validation,
@@ -33,6 +35,7 @@ from reviewdesk.sources import work_day_log
 from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.tables import table_path
 from reviewdesk.streaming import jobs as streams
+from reviewdesk.streaming import unanswered
 from reviewdesk.plans import history, sinks
 from reviewdesk.plans.queue import ReviewQueue
 from reviewdesk.sources.tables import load_tables, read_table
@@ -200,6 +203,16 @@ def review_precision(spark, folder):
     return sampling.review_precision(_queue(spark, folder).regular_tasks)
 
 
+def unbacked_identical_answers(spark, folder, min_similarity: float = 0.8):
+    t = load_tables(spark, folder)
+    pairs = coverage.confirmed_duplicate_pairs(t.duplicates)
+    return copied.unbacked_identical_answers(t.statuses, t.questions, pairs, min_similarity)
+
+
+def worker_quality_shift(spark, folder, min_rows: int = 10):
+    return shifts.worker_quality_shift(_queue(spark, folder).regular_tasks, min_rows)
+
+
 def reviewer_strictness(spark, folder, penalty: float = 1.0):
     t = load_tables(spark, folder)
     return strictness.reviewer_strictness(strictness.review_examples(t.statuses, t.questions, t.reviews), penalty)
@@ -543,6 +556,15 @@ def streaming_negative_feedback_alerts(spark, folder, output: str | None = None)
     return streams.latest_complaints_result(spark, root)
 
 
+def streaming_unanswered_questions(spark, folder, output: str | None = None, hours: int = 24):
+    """Stream questions and received status changes into the table of alerts at ``output``, and return the alerts."""
+    load_tables(spark, folder)
+    root = output or fresh_work_path(spark, "unanswered_questions")
+    sources = table_path(folder, "cms_question"), table_path(folder, "cms_status_arrival")
+    unanswered.run_unanswered_questions(spark, *sources, root, hours)
+    return unanswered.unanswered_questions_result(spark, root)
+
+
 def quota_fill_status(spark, folder):
     return _queue(spark, folder, freeze=True).quota_fill_status
 

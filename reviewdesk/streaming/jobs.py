@@ -36,8 +36,8 @@ def _field(name, kind):
     return T.StructField(name, kind)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, max_files: int | None = None):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, output_mode: str = "append"):
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if available_now:
