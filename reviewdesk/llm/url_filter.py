@@ -33,8 +33,10 @@ RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-#: Abuse in a page's text that puts its URL on the list.
-LISTED_WORDS = ("disgusting", "scum", "stupid", "trash")
+#: Labelled documents, chosen by a hash of their id, from which the words of abuse are learned.
+LABELLED_ROWS = 20_000
+#: A word of abuse is in at least this share of the toxic documents, and this share of the documents with it is toxic.
+MIN_SHARE, MIN_PRECISION = 0.1, 0.9
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -102,12 +104,34 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, str
     )
 
 
-def abusive_urls(pages: DataFrame, words: tuple[str, ...] = LISTED_WORDS) -> DataFrame:
-    """URLs of the pages that hold one of ``words``; other addresses of the same page are blocked with them."""
-    return pages.filter(F.col("html").rlike(r"\b(" + "|".join(words) + r")\b")).select("url")
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+
+
+def abusive_words(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """One row with ``abuse``, the words that tell toxic documents from clean ones; none without toxic documents.
+
+    ``labels`` (doc_id, toxic) mark some of ``docs`` (doc_id, text).  The list is short at any size of the tables: each
+    word is in a tenth of the toxic documents, so there are at most ten times as many as a document has on average.
+    """
+    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    known = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    # Each document also counts under the empty word, which so gets the number of toxic documents.
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.coalesce(_distinct_words("text"), F.array())))
+    counts = known.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("toxic").alias("rows"))
+    toxic = counts.filter("word = ''").select(F.col("toxic").alias("all_toxic"))
+    telling = (F.col("toxic") >= F.col("all_toxic") * MIN_SHARE) & (F.col("toxic") >= F.col("rows") * MIN_PRECISION)
+    found = counts.filter("word != '' AND toxic > 0").crossJoin(F.broadcast(toxic)).filter(telling)
+    return found.agg(F.sort_array(F.collect_list("word")).alias("abuse"))
+
+
+def abusive_urls(pages: DataFrame, words: DataFrame) -> DataFrame:
+    """URLs of the pages that hold a word of the one row ``words``; other addresses of the same page are blocked with them."""
+    return pages.select("url", "html").crossJoin(F.broadcast(words)).filter(F.arrays_overlap(_distinct_words("html"), "abuse")).select("url")
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts on all pages of ``folder``, with the URLs of its abusive pages as the list."""
     pages = table(spark, folder, "pages")
-    return filter_urls(pages, abusive_urls(pages))
+    words = abusive_words(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_urls(pages, abusive_urls(pages, words))
