@@ -195,8 +195,11 @@ def pattern_labelled_rows(docs: DataFrame, rows: int = TRAINING_ROWS) -> list[tu
     Texts with a number after + that no pattern takes are no examples: what it is stays open.
     """
     marked = docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
-    some = marked.select("text", F.xxhash64("doc_id", "text").alias("h")).orderBy("h").limit(rows).select("text")
-    labelled = [(row.text, pattern_spans(row.text)) for row in some.toLocalIterator()]
+    marked = marked.select("text", F.xxhash64("doc_id", "text").alias("h"))
+    # The hashes are chosen first, so that only the chosen texts leave their partitions; repeated rows count once.
+    chosen = F.broadcast(marked.select("h").orderBy("h").limit(rows))
+    some = marked.join(chosen, "h", "left_semi").groupBy("h").agg(F.min("text").alias("text")).orderBy("h")
+    labelled = [(row.text, pattern_spans(row.text)) for row in some.collect()]
     taken = lambda m, spans: any(start <= m.start() < end for start, end, _ in spans)
     return [(text, spans) for text, spans in labelled if all(taken(m, spans) for m in _PLUS.finditer(text))]
 
