@@ -19,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewdesk.operators.feedback import question_feedback_flags
+from reviewdesk.functions.lineage import materialize
+
 
 
 def holdout(key: Column, parts: int = 5) -> Column:
@@ -40,7 +41,7 @@ MODEL_FEATURES = [
 ]
 
 
-def _question_rows(regular: DataFrame, questions: DataFrame, feedback: DataFrame) -> DataFrame:
+def _question_rows(regular: DataFrame) -> DataFrame:
     """One row per distinct regular question: worker, role flag, scores and split."""
     per_q = regular.groupBy("question_uuid").agg(
         F.min("assignee").alias("assignee"),
@@ -64,7 +65,7 @@ def _question_rows(regular: DataFrame, questions: DataFrame, feedback: DataFrame
     )
 
 
-def mistake_examples(regular: DataFrame, questions: DataFrame, feedback: DataFrame) -> DataFrame:
+def mistake_examples(regular: DataFrame) -> DataFrame:
     """Feature rows for every regular question, with label and split (train, holdout, score).
 
     A worker's record (share of clean reviews, mean scores) is target
@@ -72,7 +73,7 @@ def mistake_examples(regular: DataFrame, questions: DataFrame, feedback: DataFra
     row from the other training folds only (out-of-fold), smoothed towards the
     overall mean.  No row's label feeds its own features.
     """
-    rows = _question_rows(regular, questions, feedback)
+    rows = _question_rows(regular)
     train = rows.filter(F.col("part") == "train")
     clean = (F.col("label") == 0.0).cast("double")
     stats = [
@@ -99,9 +100,6 @@ def mistake_examples(regular: DataFrame, questions: DataFrame, feedback: DataFra
 
     n = other("_n")
     w = F.lit(PRIOR_WEIGHT)
-    q = questions.select(F.col("uuid").alias("question_uuid"), F.hour("created_at").alias("hour"))
-    fb = question_feedback_flags(feedback)
-    ex = ex.join(q, "question_uuid", "left").join(fb, "question_uuid", "left")
     return ex.select(
         "question_uuid",
         "label",
@@ -112,8 +110,6 @@ def mistake_examples(regular: DataFrame, questions: DataFrame, feedback: DataFra
         F.log1p(n).alias("worker_reviewed_log"),
         F.col("is_operator").cast("double").alias("is_operator"),
         F.log1p(F.greatest(F.coalesce("popularity", F.lit(0)), F.lit(0)).cast("double")).alias("popularity_log"),
-        F.coalesce("_negative_rows", F.lit(0)).cast("double").alias("negative_ratings"),
-        F.coalesce("hour", F.lit(12)).cast("double").alias("hour"),
     )
 
 
@@ -137,9 +133,10 @@ def risk_scores(model, examples: DataFrame) -> DataFrame:
     )
 
 
-def review_mistake_model(regular: DataFrame, questions: DataFrame, feedback: DataFrame) -> DataFrame:
+def review_mistake_model(regular: DataFrame) -> DataFrame:
     """Risk in [0, 1] for every regular question that has no correctness score yet."""
-    examples = mistake_examples(regular, questions, feedback)
+    # Written once: fitting and scoring read them several times.
+    examples = materialize(mistake_examples(regular), "mistake-examples")
     model = fit_mistake_model(examples)
     unreviewed = examples.join(
         regular.filter(F.col("correctness_score").isNull()).select("question_uuid").distinct(), "question_uuid", "left_semi"

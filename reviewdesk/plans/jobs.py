@@ -517,8 +517,7 @@ def near_duplicate_questions(spark, folder):
 
 
 def review_mistake_model(spark, folder):
-    rq = _queue(spark, folder)
-    return models.review_mistake_model(rq.regular_tasks, rq.t.questions, rq.t.feedback)
+    return models.review_mistake_model(_queue(spark, folder).regular_tasks)
 
 
 def complaint_group_classifier(spark, folder):

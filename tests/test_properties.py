@@ -96,7 +96,7 @@ def test_queue_changes(spark):
 
 def test_mistake_model_holdout_auc(spark, sf001):
     rq = ReviewQueue(load_tables(spark, sf001))
-    ex = models.mistake_examples(rq.regular_tasks, rq.t.questions, rq.t.feedback)
+    ex = models.mistake_examples(rq.regular_tasks)
     model = models.fit_mistake_model(ex)
     held = models.risk_scores(model, ex.filter(F.col("part") == "holdout"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
