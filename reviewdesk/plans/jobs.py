@@ -16,6 +16,7 @@ from reviewdesk.operators import coverage, feedback, lanes, messages
 from reviewdesk.operators import (
     approx,
     arrival,
+    assignment,
     copied,
     endusers,
     forecast,
@@ -184,6 +185,12 @@ def review_queue_changes(spark, folder, output: str | None = None, previous: str
     return lanes.queue_changes(current, previous, _queue(spark, folder).covered.withColumnRenamed("question_uuid", "uuid"))
 
 
+def review_assignment(spark, folder):
+    queue = _queue(spark, folder, freeze=True)
+    t = load_tables(spark, folder)
+    return assignment.review_assignment(queue.queue_rows, t.statuses, t.users)
+
+
 def complaint_response_time(spark, folder):
     t = load_tables(spark, folder)
     return feedback_ops.complaint_response_time(t.feedback, t.questions, read_table(spark, folder, "cms_review_event"))
