@@ -19,6 +19,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, ``row``: their names then meet no others."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def whole_text(text: str = "text") -> Column:
     """The text of a document; a missing one counts as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

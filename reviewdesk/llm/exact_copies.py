@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
 from reviewdesk.llm.bloom import with_possible
-from reviewdesk.llm.corpus import table, whole_text
+from reviewdesk.llm.corpus import table, whole_row, whole_text
 
 #: Slots of the first filter for each row: an address without a copy shares its slot one time in so many.
 SLOTS_PER_ROW = 16
@@ -69,7 +69,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def without_texts(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text has an address in ``gone``, distinct in its one column ``address``."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_address(whole_text()).alias("address"))
+    rows = docs.select(whole_row(docs), text_address(whole_text()).alias("address"))
     rows = with_possible(rows, "address", gone)
     checked = rows.filter("possible").join(gone, "address", "left_anti")
     return rows.filter("NOT possible").select("row.*").unionAll(checked.select("row.*"))
@@ -79,7 +79,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.  Only rows that may go are shuffled."""
     gone = exact_copies(docs).filter("NOT kept").select("doc_id", F.unhex("text_sha256").alias("address")).distinct()
     gone = materialize(gone, "copies-gone")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", whole_text().alias("text"))
+    rows = docs.select(whole_row(docs), "doc_id", whole_text().alias("text"))
     rows = with_possible(rows, "doc_id", gone.select("doc_id").distinct())
     checked = rows.filter("possible").withColumn("address", text_address(F.col("text"))).join(gone, ["doc_id", "address"], "left_anti")
     return rows.filter("NOT possible").select("row.*").unionAll(checked.select("row.*"))

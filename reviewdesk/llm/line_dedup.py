@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.lineage import materialize
+from reviewdesk.functions.lineage import materialize, settle
 from reviewdesk.llm.bloom import with_possible
-from reviewdesk.llm.corpus import table
+from reviewdesk.llm.corpus import table, whole_row
 from reviewdesk.llm.linking import link_members, links_in_blocks, shared_buckets
 
 MIN_CHARS = 40
@@ -120,8 +120,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
 def _cleaned(docs: DataFrame, edits: int) -> DataFrame:
     """(row, text, n_removed): each row of ``docs``, its text without the repeated lines, and how many those were."""
-    repeats = materialize(repeated_lines(docs.select("doc_id", "text"), edits), "line-repeats")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id").join(repeats, "doc_id", "left")
+    repeats = settle(lambda: repeated_lines(docs.select("doc_id", "text"), edits), "line-repeats")
+    rows = docs.select(whole_row(docs), "doc_id").join(repeats, "doc_id", "left")
     kept = F.filter(
         F.split("row.text", "\n"),
         lambda line, i: ~F.array_contains("repeats", F.struct(i.alias("place"), F.xxhash64(line).alias("id"))),

@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.lineage import materialize
-from reviewdesk.llm.corpus import table
+from reviewdesk.functions.lineage import materialize, settle
+from reviewdesk.llm.corpus import table, whole_row
 from reviewdesk.llm.linking import dealt_in_blocks, met_with_least, shared_buckets
 from reviewdesk.llm.shingles import mix, odd_numbers, shingle_sets
 from reviewdesk.operators.graph import components
@@ -170,9 +170,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component; of rows that repeat, one stays."""
-    gone = near_duplicate_groups(docs).filter("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    rows = docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
-    return rows.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    gone = settle(lambda: near_duplicate_groups(docs).filter("NOT kept").select("doc_id").distinct(), "near-gone")
+    rows = docs.select(whole_row(docs), F.col("doc_id").cast("long").alias("doc_id")).withColumn("hash", F.xxhash64("row"))
+    return rows.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

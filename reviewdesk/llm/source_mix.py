@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
-from reviewdesk.llm.corpus import WORD, table, whole_text
+from reviewdesk.llm.corpus import WORD, table, whole_row, whole_text
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -140,10 +140,9 @@ def apply_mix(
 ) -> DataFrame:
     """The mixed corpus: ``docs`` with each row left out, kept or repeated as the mix takes it."""
     sizes = materialize(docs.select("source", _size().alias("size"), _point().alias("point")), "mix-sizes")
-    plan = mix_plan(sizes, weights, share, cap).select(F.struct("source", "copies", "cut").alias("_mix"))
-    rows = docs.withColumn("_point", _point()).join(plan, F.col("source").eqNullSafe(F.col("_mix.source")))
-    times = F.col("_mix.copies") + (F.col("_point") < F.col("_mix.cut")).cast("int")
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    plan = mix_plan(sizes, weights, share, cap).select("source", "copies", "cut")
+    rows = docs.select(whole_row(docs), _point().alias("point")).join(plan, F.col("row.source").eqNullSafe(F.col("source")))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), _times()))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,6 +207,8 @@ def test_stages_keep_the_columns(spark, tokenizers):
     words = "the of and to in is a for it on was with light morning room water letter garden".split()
     texts = [" ".join(random.choices(words, k=60)) for _ in range(30)]
     table = docs(spark, [(i, t, f"s{i % 3}") for i, t in enumerate([*texts, texts[0], None])])
+    inner = "row hash address point copies cut n_removed repeats kept component_id possible size id place _row _gone _mix _point a.b"
+    table = table.withColumns({name: F.lit(name) for name in inner.split()})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, table, "")
         assert result.columns == table.columns, name
