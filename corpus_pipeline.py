@@ -3,15 +3,17 @@
 ``STAGES`` lists the steps in order.  Each is a function of (spark, docs, folder) that works on all rows that
 the step before kept; all but the last return the columns of the documents.  ``run`` writes each
 step's result as Parquet to the session's shared folder and reads it back for the next one, so a lost
-executor or a stopped run costs one step at most.
+executor or a stopped run costs one step at most.  What a step wrote on its way goes when its result is written.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.lineage import materialize
+from reviewdesk.functions.lineage import settle
 from reviewdesk.llm.corpus import table
 from reviewdesk.llm.line_dedup import without_repeated_lines
 from reviewdesk.llm.near_duplicates import keep_one_of_each
@@ -59,5 +61,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = settle(partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs
