@@ -25,6 +25,7 @@ from reviewdesk.operators import (
     sampling,
     shifts,
     similarity,
+    status_paths,
     strictness,
     validation,
     waiting,
@@ -191,6 +192,10 @@ def review_assignment(spark, folder):
     return assignment.review_assignment(queue.queue_rows, t.statuses, t.users)
 
 
+def frequent_status_paths(spark, folder, min_share: float = 0.01, longest: int = 4):
+    return status_paths.frequent_status_paths(load_tables(spark, folder).statuses, min_share, longest)
+
+
 def complaint_response_time(spark, folder):
     t = load_tables(spark, folder)
     return feedback_ops.complaint_response_time(t.feedback, t.questions, read_table(spark, folder, "cms_review_event"))
