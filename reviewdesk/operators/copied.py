@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.lineage import materialize
-from reviewdesk.operators.similarity import number_sets, similar_sets, word_sets
+from reviewdesk.operators.similarity import number_sets, similar_sets, text_key, word_sets
 
 
 def _earliest_by_pairs(claimed: DataFrame, answered: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def _earliest_by_text(claimed: DataFrame, answered: DataFrame, questions: DataFr
     texts = materialize(texts, "claims-and-sources")
     answer = F.when(F.col("answered_at").isNotNull(), F.struct("answered_at", "uuid"))
     sets = number_sets(texts.groupBy("words").agg(F.min(answer).alias("first"), F.coalesce(F.bool_or("claimed"), F.lit(False)).alias("asked")))
-    members = texts.join(sets.select("words", "_sid", "first"), "words")
+    numbers = sets.select(text_key().alias("_text"), "_sid", "first")
+    members = texts.select("uuid", "answered_at", "claimed", text_key().alias("_text")).join(numbers, "_text")
 
     # The same words: the first answer, or the next one for the question whose own answer it is.
     others = members.filter(F.col("uuid") != F.col("first.uuid")).groupBy("_sid").agg(F.min("answered_at").alias("next"))
