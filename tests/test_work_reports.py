@@ -148,3 +148,27 @@ def test_export_keeps_an_empty_user_id(spark, data_root, scratch):
     history.write_user_history_export(history.all_user_histories(questions, feedback), f"{scratch}/export")
     back = history.read_user_history_export(spark, f"{scratch}/export")
     assert back.filter("user_id_external = ''").count() == questions.filter("user_id_external = ''").count() > 0
+
+
+def test_export_deals_small_users_out_evenly(spark, scratch):
+    from reviewdesk.plans import history
+
+    # Made-up users: one with half of all questions, and many with one question each.
+    asked = F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id as int))")
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["cms_question"].fields}
+    user = F.when(F.col("id") % 2 == 0, "busy").otherwise(F.col("id").cast("string"))
+    questions = spark.range(600).withColumns(empty | {"uuid": F.col("id").cast("string"), "user_id_external": user, "created_at": asked})
+    histories = history.all_user_histories(questions, spark.createDataFrame([], SCHEMAS["cms_feedback"]))
+    history.ROWS_A_TASK, usual = 50, history.ROWS_A_TASK
+    try:
+        history.write_user_history_export(histories, f"{scratch}/export")
+    finally:
+        history.ROWS_A_TASK = usual
+    files = [(folder, name.split("-")[1]) for folder, _, names in os.walk(f"{scratch}/export") for name in names if name.startswith("part-")]
+    written = {task: sum(t == task for _, t in files) for _, task in files}
+    assert len({folder for folder, _ in files}) == 301
+    assert max(written.values()) <= 100
+    # The busy user's files follow each other, newest question first.
+    parts = sorted(name for name in os.listdir(f"{scratch}/export/end_user=ubusy") if name.startswith("part-"))
+    ids = [int(r.uuid) for name in parts for r in spark.read.parquet(f"{scratch}/export/end_user=ubusy/{name}").collect()]
+    assert len(parts) > 1 and ids == list(range(598, -1, -2))
